@@ -80,10 +80,11 @@ def rentals_by_film(t: Tables) -> DataFrame:
 
 
 def film_genres(t: Tables) -> DataFrame:
-    """(film_id, category) for every category row of a film; names as stored."""
+    """Distinct (film_id, category name) pairs; names as stored, so two category
+    ids with one name are one category."""
     cats = t.dim("category").select("category_id", F.col("name").alias("category"))
     return t.table("film_category").select("film_id", "category_id").join(cats, "category_id") \
-        .select("film_id", "category")
+        .select("film_id", "category").distinct()
 
 
 def first_genre(t: Tables) -> DataFrame:
