@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from reelmetrics.operators import catalog, customers, dashboard, rentals, revenue, rfm, stores
+from reelmetrics.operators import (approx, catalog, customers, dashboard, rentals, revenue, rfm, routines,
+                                  search, stores, views)
 
 JOBS = {
     "film_price_tiers": catalog.film_price_tiers,
@@ -57,4 +58,18 @@ JOBS = {
     "spend_forecast_all": rfm.spend_forecast_all,
     "rfm_quartile_summary": rfm.rfm_quartile_summary,
     "rfm_segment_ranges": rfm.rfm_segment_ranges,
+    "film_list": views.film_list,
+    "nicer_film_list": views.nicer_film_list,
+    "actor_info": views.actor_info,
+    "customer_list": views.customer_list,
+    "staff_list": views.staff_list,
+    "rewards_report": routines.rewards_report,
+    "customer_balances": routines.customer_balances,
+    "film_in_stock": routines.film_in_stock,
+    "film_not_in_stock": routines.film_not_in_stock,
+    "inventory_held_by_customer": routines.inventory_held_by_customer,
+    "inventory_in_stock": routines.inventory_in_stock,
+    "approx_distinct_renters_by_month": approx.approx_distinct_renters_by_month,
+    "approx_days_kept_quantiles": approx.approx_days_kept_quantiles,
+    "search_films": search.search_films,
 }
