@@ -1,11 +1,17 @@
-"""Names of the analysis jobs, each a function of (spark or Tables, folder)."""
+"""Names of the jobs, each a function of (spark or Tables, folder).
+
+``ANALYSES`` are read-only analyses, views and routines; ``MAINTENANCE``
+jobs write new snapshot folders; ``STREAMS`` run Structured Streaming jobs
+to completion over the data available.
+"""
 
 from __future__ import annotations
 
-from reelmetrics.operators import (approx, catalog, customers, dashboard, rentals, revenue, rfm, routines,
-                                  search, stores, views)
+from reelmetrics.operators import (approx, catalog, customers, dashboard, integrity, maintenance, rentals, revenue,
+                                  rfm, routines, search, stores, views)
+from reelmetrics.streaming import jobs as streams
 
-JOBS = {
+ANALYSES = {
     "film_price_tiers": catalog.film_price_tiers,
     "film_rating_profile": catalog.film_rating_profile,
     "most_rented_films": catalog.most_rented_films,
@@ -73,3 +79,22 @@ JOBS = {
     "approx_days_kept_quantiles": approx.approx_days_kept_quantiles,
     "search_films": search.search_films,
 }
+
+MAINTENANCE = {
+    "ingest_snapshot": integrity.ingest_snapshot,
+    "audit_constraints": integrity.audit_constraints,
+    "film_text_sync": maintenance.film_text_sync,
+    "merge_film_changes": maintenance.merge_film_changes,
+    "cascade_film_rekeys": maintenance.cascade_film_rekeys,
+    "apply_film_deletes": maintenance.apply_film_deletes,
+    "purge_invalid_rentals": maintenance.purge_invalid_rentals,
+}
+
+STREAMS = {
+    "film_text_sync_stream": streams.film_text_sync_stream,
+    "rental_stream_upsert": streams.rental_stream_upsert,
+    "monthly_revenue_stream": streams.monthly_revenue_stream,
+    "daily_rentals_by_store_stream": streams.daily_rentals_by_store_stream,
+}
+
+JOBS = {**ANALYSES, **MAINTENANCE, **STREAMS}

@@ -24,6 +24,26 @@ class Tables:
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        """Tables given as DataFrames (for example rows built in memory).
+
+        Each frame is aligned to its declared schema; missing columns are NULL
+        and missing tables are empty.
+        """
+        t = cls(spark, "memory:")
+        for name, model in MODELS.items():
+            df = frames.get(name)
+            if df is None:
+                df = spark.createDataFrame([], model.schema)
+            else:
+                df = df.select(*[
+                    (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in model.schema.fields
+                ])
+            t._cache[name] = df
+        return t
+
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
@@ -54,6 +74,18 @@ class Tables:
             self._cache["_payments"] = self.table("payment").dropDuplicates(["payment_id"])
         return self._cache["_payments"]
 
+    def persist_facts(self) -> None:
+        """Keep the distinct fact rows for a run of many jobs (memory, then disk).
+
+        A lost executor only costs recomputing its cached blocks from the scan.
+        """
+        self.rentals.persist()
+        self.payments.persist()
+
+    def unpersist_facts(self) -> None:
+        self.rentals.unpersist()
+        self.payments.unpersist()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in MODELS:
             return self.table(name)
