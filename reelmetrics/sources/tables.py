@@ -54,6 +54,13 @@ class Tables:
             self._cache[name] = self.spark.read.schema(model.schema).parquet(self.path(name))
         return self._cache[name]
 
+    def stored_columns(self, name: str) -> list[str]:
+        """Columns actually present in the stored table (all declared columns
+        for tables given in memory)."""
+        if self.folder == "memory:":
+            return MODELS[name].column_names
+        return self.spark.read.parquet(self.path(name)).columns
+
     def dim(self, name: str) -> DataFrame:
         """A dimension table; the fixed-size ones carry a broadcast hint."""
         df = self.table(name)
