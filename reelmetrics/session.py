@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="reelmetrics-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent driver-side job submissions at the same time.
+
+    Spark schedules jobs from several threads side by side, so small jobs
+    (one per table or per report) keep the cluster busy instead of queueing.
+    Results come back in task order; the first failure is raised.
+    """
+    tasks = list(tasks)
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
