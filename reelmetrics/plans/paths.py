@@ -105,7 +105,7 @@ def returns_by_copy(t: Tables) -> DataFrame:
     the lateness jobs join copies and films to it instead of to every rental.
     """
     return (
-        t.rentals.where(F.col("return_date").isNotNull())
+        t.rentals_where(F.col("return_date").isNotNull())
         .groupBy("inventory_id", days_kept().alias("days"))
         .agg(F.count(F.lit(1)).alias("returned"))
     )

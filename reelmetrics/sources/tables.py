@@ -81,6 +81,16 @@ class Tables:
             self._cache["_payments"] = self.table("payment").dropDuplicates(["payment_id"])
         return self._cache["_payments"]
 
+    def rentals_where(self, condition) -> DataFrame:
+        """Distinct rentals meeting ``condition``.  Copies of a row are equal,
+        so filtering before removing repeats gives the same rows, and the
+        filter reaches the Parquet scan."""
+        return self.table("rental").where(condition).dropDuplicates(["rental_id"])
+
+    def payments_where(self, condition) -> DataFrame:
+        """Distinct payments meeting ``condition`` (filtered at the scan)."""
+        return self.table("payment").where(condition).dropDuplicates(["payment_id"])
+
     def persist_facts(self) -> None:
         """Keep the distinct fact rows for a run of many jobs (memory, then disk).
 
