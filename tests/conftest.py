@@ -40,6 +40,12 @@ def folder_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folder_odd() -> str:
+    """Sample tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="reelmetrics-test-")
