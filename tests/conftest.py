@@ -43,7 +43,10 @@ def folder_mid() -> str:
 @pytest.fixture(scope="session")
 def folder_odd() -> str:
     """Sample tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows sample next to the sample folders")
+    return path
 
 
 @pytest.fixture()
