@@ -279,3 +279,85 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, key: str, as_of=None) -
 def upsert_renters(current: DataFrame, incoming: DataFrame, as_of=None) -> DataFrame:
     """Merge incoming customer rows into the renter table (key customer_id)."""
     return upsert_rows(current, incoming, "customer_id", as_of)
+
+
+# The one reference that is cleared instead of blocking a delete: a deleted
+# rental leaves its payments in place without a rental.
+SET_NULL_REFERENCES = (("payment", "rental_id"),)
+
+
+def _children(table: str) -> list[tuple[str, str]]:
+    """(child table, column) of every declared reference to ``table``."""
+    return [(name, ref.column) for name, model in MODELS.items() for ref in model.references
+            if ref.parent == table]
+
+
+def cascade_key_updates(source: Tables | SparkSession, table: str, mapping: DataFrame,
+                        folder: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Rename keys of ``table`` and every referencing column in one step.
+
+    ``mapping`` has columns ``old`` and ``new``.  A pair is rejected when its
+    old key is not in the table, its new key already is, or another pair
+    uses the same old or new key.  Returns the rewritten tables (the parent
+    and each child table) and the rejected pairs with a reason.
+    """
+    t = as_tables(source, folder)
+    key = MODELS[table].primary_key[0]
+    keys = t.table(table).select(F.col(key).alias("k")).distinct()
+    pairs = mapping.select("old", "new").distinct()
+    shared_old = pairs.groupBy("old").agg(F.count(F.lit(1)).alias("n_old"))
+    shared_new = pairs.groupBy("new").agg(F.count(F.lit(1)).alias("n_new"))
+    judged = (
+        pairs.join(shared_old, "old").join(shared_new, "new")
+        .join(keys.select(F.col("k").alias("old"), F.lit(True).alias("old_known")), "old", "left")
+        .join(keys.select(F.col("k").alias("new"), F.lit(True).alias("new_taken")), "new", "left")
+        .withColumn("reason", F.when(F.col("old_known").isNull(), "unknown key")
+                    .when(F.col("new_taken").isNotNull(), "key in use")
+                    .when((F.col("n_old") > 1) | (F.col("n_new") > 1), "ambiguous pair"))
+    )
+    accepted = judged.where(F.col("reason").isNull()).select("old", "new")
+    rejected = judged.where(F.col("reason").isNotNull()).select("old", "new", "reason")
+
+    def rename(df: DataFrame, column: str) -> DataFrame:
+        moved = accepted.select(F.col("old").alias(column), F.col("new").alias("_new"))
+        return df.join(moved, column, "left").withColumn(column, F.coalesce("_new", column)) \
+            .select(*df.columns)
+
+    out = {table: rename(t.table(table), key)}
+    for child, column in _children(table):
+        out[child] = rename(out.get(child, t.table(child)), column)
+    return out, rejected
+
+
+def apply_deletes(source: Tables | SparkSession, table: str, keys: DataFrame,
+                  folder: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows of ``table`` by key under the declared reference rules.
+
+    A key referenced by a restricting child row is kept and reported as
+    blocked; an unknown key is reported as absent.  References declared as
+    set-null (a payment's rental) are cleared instead.  Returns the changed
+    tables and one report row per requested key.
+    """
+    t = as_tables(source, folder)
+    key = MODELS[table].primary_key[0]
+    wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+    known = t.table(table).select(key).distinct().withColumn("_known", F.lit(True))
+    restrict = [(c, col) for c, col in _children(table) if (c, col) not in SET_NULL_REFERENCES]
+    judged = wanted.join(known, key, "left")
+    for i, (child, column) in enumerate(restrict):
+        refs = t.table(child).groupBy(F.col(column).alias(key)).agg(F.count(F.lit(1)).alias(f"_r{i}"))
+        judged = judged.join(refs, key, "left")
+    total = reduce(lambda a, b: a + b, [F.coalesce(f"_r{i}", F.lit(0)) for i in range(len(restrict))], F.lit(0))
+    report = judged.select(
+        key, F.when(F.col("_known").isNull(), "absent").when(total > 0, "blocked").otherwise("deleted")
+        .alias("outcome"), total.cast("bigint").alias("references"))
+    gone = report.where(F.col("outcome") == "deleted").select(key)
+    out = {table: t.table(table).join(gone, key, "left_anti")}
+    for child, column in _children(table):
+        if (child, column) in SET_NULL_REFERENCES:
+            df = t.table(child)
+            cleared = gone.select(F.col(key).alias(column), F.lit(True).alias("_gone"))
+            out[child] = df.join(cleared, column, "left").withColumn(
+                column, F.when(F.col("_gone"), F.lit(None).cast(df.schema[column].dataType)).otherwise(F.col(column))
+            ).select(*df.columns)
+    return out, report

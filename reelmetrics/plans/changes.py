@@ -79,12 +79,14 @@ def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             both.join(labels.withColumnRenamed("key", "b").withColumnRenamed("comp", "nb"), "b")
             .groupBy(F.col("a").alias("key")).agg(F.min("nb").alias("nb"))
         )
-        updated = labels.join(spread, "key", "left").select(
-            "key", F.least("comp", F.coalesce("nb", "comp")).alias("comp")).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("comp", "old"), "key").where(
-            F.col("comp") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        updated = (
+            labels.join(spread, "key", "left")
+            .select("key", F.least("comp", F.coalesce("nb", "comp")).alias("comp"),
+                    (F.coalesce("nb", "comp") < F.col("comp")).alias("_moved"))
+            .checkpoint(eager=True)
+        )
+        labels = updated.select("key", "comp")
+        if updated.where("_moved").limit(1).count() == 0:
             return labels
     raise RuntimeError("re-key components did not settle; a re-key chain is longer than max_rounds")
 

@@ -156,3 +156,44 @@ def test_upsert_numbers_new_rows_and_moves_last_update_on_change(spark):
     assert out[1].last_update.replace(tzinfo=None) == T0.replace(tzinfo=None)
     assert out[5].email == "new@x" and out[5].last_update.replace(tzinfo=None) == stamp
     assert {out[6].email, out[7].email} == {"c@x", "d@x"}
+
+
+def test_generic_cascade_renames_parent_and_children(spark):
+    from tests.fixtures import payment, rental, renter
+    d = dt.datetime
+    t = tables(spark, renter=[renter(1), renter(2)], rental=[rental(1, 1, 1, d(2025, 1, 1))],
+               payment=[payment(1, 1, 1, "1.00", d(2025, 1, 1))])
+    mapping = spark.createDataFrame([(1, 10), (2, 1), (7, 8)], "old long, new long")
+    out, rejected = maintenance.cascade_key_updates(t, "renter", mapping)
+    assert sorted(r.customer_id for r in out["renter"].collect()) == [2, 10]
+    assert [r.customer_id for r in out["rental"].collect()] == [10]
+    assert [r.customer_id for r in out["payment"].collect()] == [10]
+    assert {(r.old, r.reason) for r in rejected.collect()} == {(2, "key in use"), (7, "unknown key")}
+
+
+def test_generic_delete_blocks_and_clears(spark):
+    from tests.fixtures import payment, rental
+    d = dt.datetime
+    t = tables(spark, rental=[rental(1, 1, 1, d(2025, 1, 1)), rental(2, 1, 1, d(2025, 1, 2))],
+               payment=[payment(1, 1, 1, "1.00", d(2025, 1, 1))], inventory=[copy(1, 1)], film=[film(1)])
+    keys = spark.createDataFrame([(1,), (9,)], "rental_id long")
+    out, report = maintenance.apply_deletes(t, "rental", keys)
+    assert {r.rental_id: r.outcome for r in report.collect()} == {1: "deleted", 9: "absent"}
+    assert [r.rental_id for r in out["payment"].collect()] == [None]
+    films = spark.createDataFrame([(1,)], "film_id long")
+    _, report = maintenance.apply_deletes(t, "film", films)
+    assert [(r.outcome, r.references) for r in report.collect()] == [("blocked", 1)]
+
+
+def test_conform_casts_lists_failures_and_fills_defaults(spark):
+    from reelmetrics.sources.conform import conform_table
+    # Made-up text extract of two film rows; the second has a bad number.
+    raw = spark.createDataFrame([("1", "A", "1", "0.99", "Trailers,Commentaries"), ("2", "B", "x", None, "")],
+                                "film_id string, title string, language_id string, rental_rate string, "
+                                "special_features string")
+    stamp = dt.datetime(2026, 1, 1)
+    rows = {r.film_id: r for r in conform_table(raw, "film", as_of=stamp).collect()}
+    assert rows[1].special_features == ["Trailers", "Commentaries"] and rows[2].special_features == []
+    assert str(rows[1].rental_rate) == "0.99" and rows[2].rental_rate is None
+    assert rows[2].errors == ["language_id"] and rows[1].errors == []
+    assert (rows[1].rental_duration, rows[1].rating, str(rows[1].replacement_cost)) == (3, "G", "19.99")
