@@ -7,8 +7,8 @@ to completion over the data available.
 
 from __future__ import annotations
 
-from reelmetrics.operators import (approx, catalog, customers, dashboard, integrity, maintenance, rentals, revenue,
-                                  rfm, routines, search, stores, views)
+from reelmetrics.operators import (approx, catalog, customers, dashboard, insights, integrity, maintenance, rentals,
+                                  revenue, rfm, routines, search, stores, views)
 from reelmetrics.streaming import jobs as streams
 
 ANALYSES = {
@@ -78,6 +78,11 @@ ANALYSES = {
     "approx_distinct_renters_by_month": approx.approx_distinct_renters_by_month,
     "approx_days_kept_quantiles": approx.approx_days_kept_quantiles,
     "search_films": search.search_films,
+    "revenue_by_country": insights.revenue_by_country,
+    "actor_popularity": insights.actor_popularity,
+    "inventory_turnover": insights.inventory_turnover,
+    "lapsed_customers": insights.lapsed_customers,
+    "cross_store_rentals": insights.cross_store_rentals,
 }
 
 MAINTENANCE = {
