@@ -83,8 +83,12 @@ def film_genres(t: Tables) -> DataFrame:
     """Distinct (film_id, category name) pairs; names as stored, so two category
     ids with one name are one category."""
     cats = t.dim("category").select("category_id", F.col("name").alias("category"))
-    return t.table("film_category").select("film_id", "category_id").join(cats, "category_id") \
-        .select("film_id", "category").distinct()
+    # Partition on film_id before removing repeated names: a film has only a
+    # few categories, and the film-keyed joins that follow reuse the layout.
+    return (
+        t.table("film_category").select("film_id", "category_id").join(cats, "category_id")
+        .select("film_id", "category").repartition("film_id").dropDuplicates(["film_id", "category"])
+    )
 
 
 def first_genre(t: Tables) -> DataFrame:
