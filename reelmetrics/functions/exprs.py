@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -75,3 +76,40 @@ def late_days(rental_date: Column | str = "rental_date", return_date: Column | s
 def money(c: Column | str, precision: int = 18) -> Column:
     """Cast a money column to ``decimal(precision, 2)``."""
     return _col(c).cast(f"decimal({precision},2)")
+
+
+_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _naive_utc(value: dt.datetime) -> dt.datetime:
+    if value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock (``timestamp_ntz``) literal, independent of any time zone."""
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_literal(value) -> Column:
+    """A ``timestamp`` literal: aware datetimes keep their instant, naive ones
+    are read as UTC wall-clock time, whatever the session time zone."""
+    if isinstance(value, dt.datetime):
+        text = _naive_utc(value).isoformat(timespec="microseconds")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()}T00:00:00"
+    else:
+        text = str(value).replace(" ", "T")
+    return F.lit(text + "Z").cast("timestamp")
+
+
+def ntz_as_utc(c: Column | str) -> Column:
+    """Read a wall-clock timestamp as UTC time, whatever the session time zone."""
+    return F.concat(F.date_format(_col(c), _ISO), F.lit("Z")).cast("timestamp")

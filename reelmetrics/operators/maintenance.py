@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmetrics.functions.exprs import ntz_as_utc, utc_literal
 from reelmetrics.functions.ranking import positions
 from reelmetrics.plans import changes as feed
 from reelmetrics.sources import snapshots
@@ -82,8 +83,7 @@ def merge_film_changes(source: Tables | SparkSession, folder: str | None = None,
         if c in ("film_id", "title", "description"):
             cols.append(F.col(c))
         elif c == "last_update":
-            # The session runs in UTC, so the cast reads the wall clock as UTC.
-            applied = F.col("changed_at").cast("timestamp")
+            applied = ntz_as_utc("changed_at")
             cols.append(F.when(F.col("changed_at").isNotNull(), applied).otherwise(F.col("last_update"))
                         .alias("last_update"))
         elif c in defaults:
@@ -250,8 +250,7 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, key: str, as_of=None) -
     the same key: the last in column order wins, so the result is the same
     whatever the partitioning.
     """
-    stamp = F.lit(as_of if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) \
-        .cast("timestamp")
+    stamp = utc_literal(as_of if as_of is not None else dt.datetime.now(dt.timezone.utc))
     cols = current.columns
     value_cols = [c for c in cols if c not in (key, "last_update")]
     incoming = incoming.select(*[F.col(c) if c in incoming.columns else F.lit(None).cast(current.schema[c].dataType)

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmetrics.functions.exprs import utc_literal
 from reelmetrics.sources.schema import MODELS
 
 
 def _default(table: str, name: str, dtype: T.DataType, as_of) -> Column:
     model = MODELS[table]
     if name == "last_update":
-        return F.lit(as_of).cast(dtype)
+        return utc_literal(as_of)
     if name in model.defaults:
         value = model.defaults[name]
         if isinstance(dtype, T.DecimalType):
