@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from reelmetrics.sources.schema import FIXED_TABLES, MODELS
 
+# Largest stored size of a fixed-size table that is broadcast by hint.  The
+# hint only applies to the columns a job selects, so this is conservative.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
 
 class Tables:
     """The rental tables of one folder, as lazy DataFrames."""
@@ -23,6 +27,7 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._broadcastable: dict[str, bool] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
@@ -61,10 +66,26 @@ class Tables:
             return MODELS[name].column_names
         return self.spark.read.parquet(self.path(name)).columns
 
+    def stored_bytes(self, name: str) -> int:
+        """Bytes the stored table takes (file metadata only; 0 in memory)."""
+        if self.folder == "memory:":
+            return 0
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(path).getLength())
+
     def dim(self, name: str) -> DataFrame:
-        """A dimension table; the fixed-size ones carry a broadcast hint."""
+        """A dimension table.  The tables of fixed size (stores, staff,
+        categories) carry a broadcast hint, after a check that their stored
+        size really is small; otherwise Spark chooses the join by size."""
         df = self.table(name)
-        return F.broadcast(df) if name in FIXED_TABLES else df
+        if name in FIXED_TABLES:
+            if name not in self._broadcastable:
+                self._broadcastable[name] = self.stored_bytes(name) <= BROADCAST_LIMIT_BYTES
+            if self._broadcastable[name]:
+                return F.broadcast(df)
+        return df
 
     # Fact tables: a repeated key always repeats the whole row, so dropping
     # duplicate keys equals taking distinct rows, and it leaves the result

@@ -36,3 +36,17 @@ def test_scan_reads_only_needed_columns(spark, folder_small):
 def test_filters_reach_the_parquet_scan(spark, folder_small):
     plan = _explain(routines.rewards_report(Tables(spark, folder_small)))
     assert "PushedFilters: [IsNotNull(payment_date), GreaterThanOrEqual(payment_date" in plan
+
+
+def test_fixed_tables_are_broadcast_only_after_a_size_check(spark, folder_small, monkeypatch):
+    from reelmetrics.operators import stores
+    from reelmetrics.sources import tables as tables_module
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastExchange" in _explain(stores.staff_revenue(Tables(spark, folder_small)))
+        monkeypatch.setattr(tables_module, "BROADCAST_LIMIT_BYTES", 0)
+        assert "BroadcastExchange" not in _explain(stores.staff_revenue(Tables(spark, folder_small)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
