@@ -83,6 +83,9 @@ ANALYSES = {
     "inventory_turnover": insights.inventory_turnover,
     "lapsed_customers": insights.lapsed_customers,
     "cross_store_rentals": insights.cross_store_rentals,
+    "category_trend": insights.category_trend,
+    "repeat_film_rentals": insights.repeat_film_rentals,
+    "replacement_cost_exposure": insights.replacement_cost_exposure,
 }
 
 MAINTENANCE = {
