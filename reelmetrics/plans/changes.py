@@ -19,6 +19,9 @@ in one task:
 Keys linked by re-keys form small components (found by label propagation
 over the re-key edges).  Each component is replayed in ``seq`` order by a
 grouped pandas function, since a re-key's outcome depends on both keys.
+Before the replay, each key's own changes between two of its re-keys are
+cut to the few that decide their effect (``compress_local_changes``), so
+the replay's size follows the number of re-keys, not of changes.
 
 The result names, per final key, the start key whose other columns it
 carries (``origin_id``, NULL for a key added by ``I``), the applied title and
@@ -165,15 +168,67 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     return frame.astype({"film_id": "int64", "origin_id": "Int64"})
 
 
-def _linked_keys(start: DataFrame, changes: DataFrame, comp: DataFrame) -> DataFrame:
-    """Final state of keys inside re-key components (sequential replay)."""
+def compress_local_changes(tagged: DataFrame) -> DataFrame:
+    """The changes of ``tagged`` (valid changes with a ``comp`` column) that a
+    replay needs: every re-key, and of each key's own changes (``I``, ``D``
+    and a ``U`` keeping the key) between two of its re-keys at most three.
+
+    Such a run acts on one key, and from either state of that key (absent or
+    present) it has the effect of the subsequence: last ``D``, first ``I``
+    after it and last ``U`` after that ``I`` when the run has a ``D``; first
+    ``I`` and last ``U`` otherwise.  So a key with very many changes adds
+    only a few rows per re-key to its component's replay.  The runs are
+    reduced with partial aggregates on (component, key, run).
+    """
+    op, seq = F.col("op"), F.col("seq")
+    rekey = (op == "U") & (F.col("old_film_id") != F.col("film_id"))
+    rekeys = tagged.where(rekey)
+    own = tagged.where(~rekey).select(
+        "comp", "seq", "op", F.when(op == "I", F.col("film_id")).otherwise(F.col("old_film_id")).alias("k"))
+    # The seqs of the re-keys that touch a key cut its own changes into runs;
+    # a key takes part in few re-keys, so the list per key is short.
+    cuts = (
+        rekeys.select(F.col("old_film_id").alias("k"), "seq")
+        .unionByName(rekeys.select(F.col("film_id").alias("k"), "seq"))
+        .groupBy("k").agg(F.collect_list("seq").alias("cuts"))
+    )
+    runs = (
+        own.join(cuts, "k", "left")
+        .withColumn("run", F.coalesce(F.size(F.filter("cuts", lambda c: c < seq)), F.lit(0)))
+        .drop("cuts")
+    )
+    g = ["comp", "k", "run"]
+    last_d = runs.groupBy(*g).agg(F.max(F.when(op == "D", seq)).alias("d"))
+    after = runs.join(last_d, g).where(F.col("d").isNull() | (seq > F.col("d")))
+    first_i = after.groupBy(*g).agg(F.min(F.when(op == "I", seq)).alias("i"))
+    last_u = (
+        after.join(first_i, g).where((op == "U") & (F.col("d").isNull() | (seq > F.col("i"))))
+        .groupBy(*g).agg(F.max("seq").alias("u"))
+    )
+    keep = (
+        last_d.select(F.col("d").alias("seq"))
+        .unionByName(first_i.select(F.col("i").alias("seq")))
+        .unionByName(last_u.select(F.col("u").alias("seq")))
+        .where(F.col("seq").isNotNull())
+    )
+    return rekeys.unionByName(tagged.where(~rekey).join(keep, "seq", "left_semi"))
+
+
+def component_changes(changes: DataFrame, comp: DataFrame) -> DataFrame:
+    """The changes with an id inside a re-key component, tagged with ``comp``."""
     c_old = comp.select(F.col("key").alias("old_film_id"), F.col("comp").alias("c1"))
     c_new = comp.select(F.col("key").alias("film_id"), F.col("comp").alias("c2"))
-    tagged = (
+    return (
         changes.join(c_old, "old_film_id", "left").join(c_new, "film_id", "left")
         .withColumn("comp", F.coalesce("c1", "c2")).where(F.col("comp").isNotNull())
         .select("comp", "seq", "op", "old_film_id", "film_id", "title", "description", "changed_at")
     )
+
+
+def _linked_keys(start: DataFrame, changes: DataFrame, comp: DataFrame) -> DataFrame:
+    """Final state of keys inside re-key components (sequential replay of the
+    compressed changes)."""
+    tagged = compress_local_changes(component_changes(changes, comp))
     seeds = (
         start.join(comp.select(F.col("key").alias("film_id"), "comp"), "film_id")
         .select("comp", F.lit(None).cast("long").alias("seq"), F.lit("S").alias("op"),

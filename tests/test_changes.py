@@ -197,3 +197,71 @@ def test_conform_casts_lists_failures_and_fills_defaults(spark):
     assert str(rows[1].rental_rate) == "0.99" and rows[2].rental_rate is None
     assert rows[2].errors == ["language_id"] and rows[1].errors == []
     assert (rows[1].rental_duration, rows[1].rating, str(rows[1].replacement_cost)) == (3, "G", "19.99")
+
+
+def replay_full(films, changes):
+    """As ``replay``, also keeping each key's start key and last applied change time."""
+    state = {f["film_id"]: (f["film_id"], f["title"], f["description"], None) for f in films}
+    seen = set()
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        if c["seq"] in seen:
+            continue
+        seen.add(c["seq"])
+        op, old, new = c["op"], c["old_film_id"], c["film_id"]
+        if op == "I" and new is not None and new not in state:
+            state[new] = (None, c["title"], c["description"], c["changed_at"])
+        elif op == "U" and old is not None and new is not None and old in state and (new == old or new not in state):
+            origin = state.pop(old)[0]
+            state[new] = (origin, c["title"], c["description"], c["changed_at"])
+        elif op == "D" and old is not None:
+            state.pop(old, None)
+    return sorted((k,) + v for k, v in state.items())
+
+
+def hot_key_feed(seed: int, n_own=300):
+    # Key 1 has hundreds of its own changes; a few re-keys move it to 20 and back.
+    rnd = random.Random(seed)
+    films = [film(i, title=f"T{i}", desc=f"D{i}") for i in (1, 2, 3)]
+    changes, seq = [], 0
+    for step in range(n_own):
+        seq += 1
+        key = 1 if rnd.random() < 0.8 else 20
+        op = rnd.choice("IUUD")
+        if op == "I":
+            changes.append(change(seq, "I", None, key, f"t{seq}", f"d{seq}"))
+        elif op == "U":
+            changes.append(change(seq, "U", key, key, f"t{seq}", f"d{seq}"))
+        else:
+            changes.append(change(seq, "D", key, None))
+        if step % 97 == 50:
+            seq += 1
+            a, b = rnd.choice([(1, 20), (20, 1), (2, 1), (20, 3)])
+            changes.append(change(seq, "U", a, b, f"r{seq}", f"m{seq}"))
+    rnd.shuffle(changes)
+    return films, changes
+
+
+def test_linked_keys_keep_origin_and_time_and_replay_few_rows(spark):
+    from reelmetrics.plans import changes as plan
+    for seed in range(3):
+        films, feed = hot_key_feed(seed)
+        t = tables(spark, film=films, film_change=feed)
+        start = t.table("film").select("film_id", "title", "description")
+        got = sorted(tuple(r) for r in plan.apply_changes(start, t.table("film_change")).collect())
+        assert got == replay_full(films, feed), seed
+        ops = plan.keyed_ops(plan.distinct_changes(t.table("film_change")))
+        comp = plan.components(plan.rekey_edges(ops))
+        tagged = plan.component_changes(ops.drop("k"), comp)
+        kept = plan.compress_local_changes(tagged).count()
+        rekeys = sum(1 for c in feed if c["op"] == "U" and c["old_film_id"] != c["film_id"])
+        assert kept <= rekeys + 3 * 2 * (rekeys + 1) < len(feed) // 4, (kept, rekeys, len(feed))
+
+
+def test_random_feeds_keep_origin_and_time(spark):
+    from reelmetrics.plans import changes as plan
+    for seed in range(4, 8):
+        films, feed = random_feed(seed, n_changes=120)
+        t = tables(spark, film=films, film_change=feed)
+        start = t.table("film").select("film_id", "title", "description")
+        got = sorted(tuple(r) for r in plan.apply_changes(start, t.table("film_change")).collect())
+        assert got == replay_full(films, feed), seed
