@@ -86,6 +86,7 @@ ANALYSES = {
     "category_trend": insights.category_trend,
     "repeat_film_rentals": insights.repeat_film_rentals,
     "replacement_cost_exposure": insights.replacement_cost_exposure,
+    "film_payback": insights.film_payback,
 }
 
 MAINTENANCE = {
