@@ -87,6 +87,7 @@ ANALYSES = {
     "repeat_film_rentals": insights.repeat_film_rentals,
     "replacement_cost_exposure": insights.replacement_cost_exposure,
     "film_payback": insights.film_payback,
+    "staff_late_returns": insights.staff_late_returns,
 }
 
 MAINTENANCE = {
