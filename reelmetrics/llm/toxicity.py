@@ -84,10 +84,14 @@ def train_chain(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, folds
     return chain
 
 
-def fit(labelled: DataFrame, categories: Sequence[str], sample: int) -> list[Linear]:
-    """Train on at most ``sample`` rows of ``labelled`` (doc_id, text and 0/1 columns), chosen by a hash of doc_id."""
-    known = labelled.select("doc_id", "text", *categories).dropna(subset=list(categories))
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int) -> list[Linear]:
+    """Train on the documents of at most ``sample`` rows of ``labels``, chosen by a hash of doc_id.
+
+    The chosen labels are few, so they go to the documents and no text is shuffled.
+    """
+    known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,16 +107,16 @@ def fit(labelled: DataFrame, categories: Sequence[str], sample: int) -> list[Lin
     return train_chain(at, np.concatenate(sets).astype(np.int64), labels)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[str], sample: int = 12_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = 12_000) -> DataFrame:
     """Probability of each category for every row of ``docs``.
 
     Returns row (a struct of all columns of ``docs``) and probabilities (an
     array in the order of ``categories``, the last being the end of the
-    chain). The chain learns from at most ``sample`` rows of ``labelled``; rows
-    with a NULL label are left out. NULL and empty texts are scored as texts
+    chain). The chain learns from at most ``sample`` rows of ``labels`` (doc_id
+    and a 0/1 column per category); rows with a NULL are left out. NULL and empty texts are scored as texts
     without words; without any labelled row all probabilities are 0.
     """
-    chain = docs.sparkSession.sparkContext.broadcast(fit(labelled, categories, sample))
+    chain = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, categories, sample))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,21 +133,20 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[st
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, probabilities array<double>")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels: poor (of low quality) comes first in the chain, then toxic."""
-    given = labels.groupBy("doc_id").agg(F.max(1 - F.col("quality")).alias("poor"), F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(given, "doc_id")
+def chain_labels(labels: DataFrame) -> DataFrame:
+    """Categories in their order: poor (of low quality), then toxic."""
+    return labels.groupBy("doc_id").agg(F.max(1 - F.col("quality")).alias("poor"), F.max("toxic").alias("toxic"))
 
 
 def toxic_documents(spark: SparkSession, folder: str, limit: float = 0.5) -> DataFrame:
     """Toxicity of all documents; toxic marks those over ``limit``."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, labelled_documents(docs, table(spark, folder, "labels")), ["poor", "toxic"])
+    scored = score_toxicity(docs, chain_labels(table(spark, folder, "labels")), ["poor", "toxic"])
     return scored.select("row.doc_id", F.col("probabilities")[0].alias("poor_probability"), F.col("probabilities")[1].alias("toxic_probability"),
                          (F.col("probabilities")[1] > limit).alias("toxic"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose toxicity is over ``limit``; all columns stay."""
-    scored = score_toxicity(docs, labelled_documents(docs, labels), ["poor", "toxic"])
+    scored = score_toxicity(docs, chain_labels(labels), ["poor", "toxic"])
     return scored.where(F.col("probabilities")[1] <= limit).select("row.*")
