@@ -119,3 +119,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of each document, with its source's size and target."""
     return mix_sources(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with all their columns and the number of copies.
+
+    Rows alike in doc_id, source and size get the largest number among them.
+    """
+    keys = ["doc_id", "source", "size"]
+    taken = mix_sources(docs).where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies")).alias("t")
+    size = F.regexp_count("d.text", F.lit(r"[^\x20\x09-\x0D]+"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")) & (size == F.col("t.size"))
+    return docs.alias("d").join(taken, same).select("d.*", "t.copies")
