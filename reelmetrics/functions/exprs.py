@@ -18,15 +18,15 @@ def ratio(num: Column | str, den: Column | str, places: int, num_scale: int = 0,
     """``num / den`` rounded half away from zero to ``places`` decimals, exactly.
 
     ``num`` and ``den`` are integers or decimals with at most ``num_scale`` and
-    ``den_scale`` decimals.  Both are turned into integers and divided with
-    integer arithmetic, so no intermediate rounding can shift a half.  The
+    ``den_scale`` decimals.  Both are turned into whole decimals and divided
+    without intermediate rounding that could shift a half.  The
     result is NULL when ``den`` is 0 or NULL.
     """
-    n = (_col(num) * F.lit(10 ** num_scale)).cast("long")
-    d = (_col(den) * F.lit(10 ** den_scale)).cast("long")
-    big_n = n * F.lit(10 ** (places + den_scale))
-    big_d = d * F.lit(10 ** num_scale)
-    quotient = F.call_function("div", F.lit(2) * F.abs(big_n) + big_d, F.lit(2) * big_d)
+    n = (_col(num) * F.lit(10 ** num_scale)).cast("decimal(28,0)")
+    d = (_col(den) * F.lit(10 ** den_scale)).cast("decimal(28,0)")
+    big_n = (n * F.lit(Decimal(10 ** (places + den_scale)))).cast("decimal(36,0)")
+    big_d = (d * F.lit(Decimal(10 ** num_scale))).cast("decimal(36,0)")
+    quotient = F.call_function("div", F.abs(big_n) + F.abs(big_n) + big_d, big_d + big_d)
     signed = F.when(big_n < 0, -quotient).otherwise(quotient)
     unit = F.lit(Decimal(1).scaleb(-places)) if places > 0 else F.lit(1)
     value = (signed.cast(f"decimal({precision},0)") * unit).cast(f"decimal({precision},{places})")
@@ -78,7 +78,6 @@ def money(c: Column | str, precision: int = 18) -> Column:
     return _col(c).cast(f"decimal({precision},2)")
 
 
-_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _naive_utc(value: dt.datetime) -> dt.datetime:
@@ -112,4 +111,4 @@ def utc_literal(value) -> Column:
 
 def ntz_as_utc(c: Column | str) -> Column:
     """Read a wall-clock timestamp as UTC time, whatever the session time zone."""
-    return F.concat(F.date_format(_col(c), _ISO), F.lit("Z")).cast("timestamp")
+    return F.concat(_col(c).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")

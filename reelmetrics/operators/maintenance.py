@@ -246,30 +246,31 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, key: str, as_of=None) -
     Rows with a key replace the current row of that key (or are added);
     rows without a key get new keys above the current maximum, numbered in
     the order of their other columns.  ``last_update`` moves to ``as_of``
-    only for inserted rows and rows whose values changed.  Incoming rows with
-    the same key: the last in column order wins, so the result is the same
-    whatever the partitioning.
+    only for inserted rows and rows whose values changed.  A column that
+    ``incoming`` lacks keeps its stored values.  Incoming rows with the same
+    key: the last in column order wins, so the result is the same whatever the
+    partitioning.
     """
     stamp = utc_literal(as_of if as_of is not None else dt.datetime.now(dt.timezone.utc))
     cols = current.columns
     value_cols = [c for c in cols if c not in (key, "last_update")]
-    incoming = incoming.select(*[F.col(c) if c in incoming.columns else F.lit(None).cast(current.schema[c].dataType)
-                                 .alias(c) for c in cols])
-    keyed = incoming.where(F.col(key).isNotNull()).dropDuplicates([key, *value_cols])
+    given = [c for c in value_cols if c in incoming.columns]
     # One incoming row per key: the largest row by value columns.
-    keyed = keyed.groupBy(key).agg(F.max(F.struct(*value_cols)).alias("_v")).select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    keyed = incoming.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(F.lit(0), *given)).alias("_v"))
+    keyed = keyed.select(key, *[F.col(f"_v.{c}").alias(c) for c in given])
     top = current.agg(F.max(key)).scalar()
-    fresh = incoming.where(F.col(key).isNull()).drop(key)
+    fresh = incoming.where(F.col(key).isNull()).select(*[
+        F.col(c) if c in given else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in value_cols])
     if value_cols:
         numbered = positions(fresh, [F.col(c).asc_nulls_first() for c in value_cols])
         fresh = numbered.withColumn(key, (F.coalesce(top, F.lit(0)) + F.col("_pos")).cast(current.schema[key].dataType)) \
             .drop("_pid", "_mid", "_pos", "_n")
-    old = current.select(key, *[F.col(c).alias(f"_old_{c}") for c in value_cols], F.col("last_update").alias("_old_lu"))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in value_cols], F.lit(True))
+    old = current.select(key, *[F.col(c).alias(f"_old_{c}") for c in value_cols],
+                         F.col("last_update").alias("_old_lu"), F.lit(True).alias("_stored"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in given], F.lit(True))
     updates = keyed.join(old, key, "left").select(
-        key, *value_cols,
-        F.when(F.col("_old_lu").isNotNull() & same, F.col("_old_lu")).otherwise(stamp).alias("last_update"))
+        key, *[F.col(c) if c in given else F.col(f"_old_{c}").alias(c) for c in value_cols],
+        F.when(F.col("_stored") & same, F.col("_old_lu")).otherwise(stamp).alias("last_update"))
     kept = current.join(keyed.select(key), key, "left_anti")
     added = fresh.withColumn("last_update", stamp)
     return kept.unionByName(updates.select(*cols)).unionByName(added.select(*cols))

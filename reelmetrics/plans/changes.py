@@ -16,8 +16,8 @@ in one task:
   sets its text;
 * from present (no ``D`` and in the start state), the last ``U`` sets its text.
 
-Keys linked by re-keys form small components (found by label propagation
-over the re-key edges).  Each component is replayed in ``seq`` order by a
+Keys linked by re-keys form small components (the connected
+components of the re-key edges).  Each component is replayed in ``seq`` order by a
 grouped pandas function, since a re-key's outcome depends on both keys.
 Before the replay, each key's own changes between two of its re-keys are
 cut to the few that decide their effect (``compress_local_changes``), so
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmetrics.session import ensure_checkpoint_dir
+from reelmetrics.functions.components import connected_components
 
 # The grouped pandas functions below run in Python workers; pickling this
 # module's functions by value means workers need no installed copy of it.
@@ -68,30 +68,10 @@ def rekey_edges(changes: DataFrame) -> DataFrame:
     )
 
 
-def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(key, comp): every key of a re-key edge with the smallest key of its
-    connected component.  Iterates min-label propagation until stable."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy(F.col("a").alias("key")).agg(F.least(F.col("a"), F.min("b")).alias("comp"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("key", "b").withColumnRenamed("comp", "nb"), "b")
-            .groupBy(F.col("a").alias("key")).agg(F.min("nb").alias("nb"))
-        )
-        updated = (
-            labels.join(spread, "key", "left")
-            .select("key", F.least("comp", F.coalesce("nb", "comp")).alias("comp"),
-                    (F.coalesce("nb", "comp") < F.col("comp")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("key", "comp")
-        if updated.where("_moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError("re-key components did not settle; a re-key chain is longer than max_rounds")
+    connected component, however long its chain of re-keys."""
+    return connected_components(edges).withColumnsRenamed({"node": "key", "component": "comp"})
 
 
 def keyed_ops(changes: DataFrame) -> DataFrame:

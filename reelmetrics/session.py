@@ -33,8 +33,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, creating a local one only when none is set.
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared file
-    system).  Only when neither that setting nor a SparkContext checkpoint
-    folder exists, as in a local session, a fresh temporary folder is used.
+    system).  Only a local session that has neither that setting nor a
+    SparkContext checkpoint folder gets a fresh temporary folder.  On a cluster
+    every machine would see its own, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="reelmetrics-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
