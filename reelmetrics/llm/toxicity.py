@@ -48,7 +48,7 @@ class Linear:
         seen = [np.bincount(columns[y[rows] == c], minlength=width) for c in (0, 1)]
         totals = [max(1, int((y == c).sum())) for c in (0, 1)]
         ratio = np.log((seen[1] + 0.1) / (totals[1] + 0.2)) - np.log((seen[0] + 0.1) / (totals[0] + 0.2))
-        ratio[seen[0] + seen[1] < 3] = 0
+        ratio[seen[0] + seen[1] < 10] = 0
         use = np.abs(ratio[columns]) > 0.7  # neutral words only add noise
         rows, columns = rows[use], columns[use]
         x = ratio[columns]
