@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.llm.common import PUNCTUATION, blocks, table, Rolling
 
-BITS = 18
+BITS = 22
 #: Besides whole words, beginnings of this many bytes are features: inflected forms share them.
 BEGINNINGS = (4, 5, 6, 8)
 
@@ -39,28 +39,35 @@ def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 class Linear:
     """Logistic regression on binary features and earlier probabilities.
 
-    Each feature is scaled by its log-odds ratio between the classes, so that
-    words typical of one class count although they are rare.
+    Only features that depend on the class are used: their likelihood ratio
+    statistic is at least ``least``, which chance reaches about once in a
+    million features. Each is scaled by its log-odds ratio between the classes,
+    so that words typical of one class count although they are rare.
     """
 
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, y: np.ndarray, earlier: np.ndarray, steps: int = 150):
-        n, width = len(y), 1 << BITS
-        seen = [np.bincount(columns[y[rows] == c], minlength=width) for c in (0, 1)]
-        totals = [max(1, int((y == c).sum())) for c in (0, 1)]
-        ratio = np.log((seen[1] + 0.1) / (totals[1] + 0.2)) - np.log((seen[0] + 0.1) / (totals[0] + 0.2))
-        ratio[seen[0] + seen[1] < 10] = 0
-        use = np.abs(ratio[columns]) > 0.7  # neutral words only add noise
-        rows, columns = rows[use], columns[use]
-        x = ratio[columns]
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, y: np.ndarray, earlier: np.ndarray, steps: int = 150, least: float = 24):
+        n, ones = len(y), y.sum()
+        seen, hits = (np.bincount(c, minlength=1 << BITS).astype(float) for c in (columns, columns[y[rows] == 1]))
+        share = ones / max(n, 1)
+        cells = ((hits, seen * share), (seen - hits, seen * (1 - share)), (ones - hits, (n - seen) * share), (n - ones - seen + hits, (n - seen) * (1 - share)))
+        depends = 2 * sum(found * np.log(np.maximum(found, 1e-9) / np.maximum(expected, 1e-9)) for found, expected in cells)
+        kept = np.flatnonzero(depends >= least)
+        ratio = np.log((hits[kept] + 0.1) / (ones + 0.2)) - np.log((seen[kept] - hits[kept] + 0.1) / (n - ones + 0.2))
+        place = np.full(1 << BITS, -1)
+        place[kept] = np.arange(len(kept))
+        at = place[columns]
+        rows, at = rows[at >= 0], at[at >= 0]
+        x = ratio[at]
         dense = np.column_stack([np.ones(n), earlier])
-        w, v = np.zeros(width), np.zeros(dense.shape[1])
-        gw, gv = np.full(width, 1e-8), np.full(dense.shape[1], 1e-8)
+        w, v = np.zeros(len(kept)), np.zeros(dense.shape[1])
+        gw, gv = np.full(len(w), 1e-8), np.full(len(v), 1e-8)
         for _ in range(steps):  # AdaGrad over all rows
-            error = 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[columns] * x, n) + dense @ v, -30, 30))) - y
-            dw, dv = np.bincount(columns, error[rows] * x, width) / n + 1e-5 * w, dense.T @ error / n
+            error = 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[at] * x, n) + dense @ v, -30, 30))) - y
+            dw, dv = np.bincount(at, error[rows] * x, len(w)) / n + 1e-4 * w, dense.T @ error / n
             gw, gv = gw + dw**2, gv + dv**2
             w, v = w - 0.2 * dw / np.sqrt(gw), v - 0.2 * dv / np.sqrt(gv)
-        self.words, self.dense = (w * ratio).astype(np.float32), v
+        self.words, self.dense = np.zeros(1 << BITS, np.float32), v
+        self.words[kept] = w * ratio
 
     def predict(self, sums: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(sums + np.column_stack([np.ones(len(sums)), earlier]) @ self.dense, -30, 30)))
