@@ -281,6 +281,25 @@ def upsert_renters(current: DataFrame, incoming: DataFrame, as_of=None) -> DataF
     return upsert_rows(current, incoming, "customer_id", as_of)
 
 
+def latest_lines(batch: DataFrame) -> DataFrame:
+    """The rows of a batch that count: each customer's last line, and every new registration once."""
+    values = [c for c in batch.columns if c not in ("line_id", "customer_id", "entered_at")]
+    # A registration has no customer yet, so its own line stands for it.
+    groups = batch.groupBy("customer_id", F.when(F.col("customer_id").isNull(), F.col("line_id")).alias("_new"))
+    last = groups.agg(F.max(F.struct("line_id", *values)).alias("_last"))
+    return last.select("customer_id", *[F.col(f"_last.{c}").alias(c) for c in values])
+
+
+def merge_renter_batch(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 1, 1, 6, 0)) -> DataFrame:
+    """The renter table after the rows that the stores sent in (table renter_batch).
+
+    Of several lines for a customer the last one entered counts. Lines for an
+    id that is not in the table add a customer with that id.
+    """
+    batch = spark.read.parquet(f"{folder.rstrip('/')}/renter_batch.parquet")
+    return upsert_renters(Tables(spark, folder).table("renter"), latest_lines(batch), as_of=as_of)
+
+
 # The one reference that is cleared instead of blocking a delete: a deleted
 # rental leaves its payments in place without a rental.
 SET_NULL_REFERENCES = (("payment", "rental_id"),)

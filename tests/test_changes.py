@@ -265,3 +265,10 @@ def test_random_feeds_keep_origin_and_time(spark):
         start = t.table("film").select("film_id", "title", "description")
         got = sorted(tuple(r) for r in plan.apply_changes(start, t.table("film_change")).collect())
         assert got == replay_full(films, feed), seed
+
+
+def test_last_line_of_a_customer_counts(spark):
+    lines = [(1, 7, "old"), (3, 7, "new"), (2, 7, "mid"), (3, 7, "new"), (4, None, "a"), (4, None, "a"), (5, None, "b")]
+    batch = spark.createDataFrame(lines, "line_id long, customer_id long, last_name string")
+    out = sorted((r.customer_id or 0, r.last_name) for r in maintenance.latest_lines(batch).collect())
+    assert out == [(0, "a"), (0, "b"), (7, "new")]
