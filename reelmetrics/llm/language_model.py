@@ -5,9 +5,12 @@ first: expectation-maximisation finds, for each class of contexts by
 frequency, how much the estimates from pairs, from single words and from none
 should weigh to predict the part held back. The final model uses all counts.
 
-Pairs are counted over the ``VOCABULARY`` most frequent tokens and one class for
-all others, so their table has a fixed size; a rarer word's share of its class
-follows from its own count, which is kept for every word.
+Every pair of neighbouring words is counted. Texts are first coded by the
+model's vocabulary, its ``frequent`` most frequent tokens; rarer words share one
+code, and a rarer word's part of it follows from its own count. Pairs of two very
+common words are counted in a small matrix that every task can hold, as they
+occur everywhere. All other pairs, whose number grows with the corpus, are dealt
+by pair over many tasks, which count them and score them for each text.
 """
 
 from __future__ import annotations
@@ -22,10 +25,15 @@ from pyspark.sql import functions as F
 
 from reelmetrics.llm.common import stored, table
 
-VOCABULARY = 1023
 #: Stands for the end of a text; no word can be equal to it. Also the context of the first word.
 END = b"\n"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
+#: What a text serves for.
+UNSEEN, KEPT, HELD = 0, 1, 2
+#: Probabilities are told apart by this many steps for each factor of two while weights are learned.
+STEPS = 4
+_PAIR_BITS = 36
+_DEALT = "part long, first long, keys binary, texts binary, uses binary, times binary"
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -34,86 +42,174 @@ def tokens(text: bytes | None) -> list[bytes]:
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Frequency of each token, summed up while at most ``most`` fit in memory."""
-    seen: Counter[bytes] = Counter()
+    """Frequency of each token in kept and held-back texts, summed up while about ``most`` fit in memory."""
+    seen: dict[int, Counter[bytes]] = {KEPT: Counter(), HELD: Counter()}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for use, found in seen.items():
+            n = pa.array(found.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), n, n if use == HELD else pa.array(np.zeros(len(n), np.int64))],
+                                             names=["token", "n", "held"])
+            found.clear()
+
     for batch in batches:
+        for text, use in zip(batch.column("text").cast(pa.binary()), batch.column("use").to_pylist()):
+            seen[use].update(tokens(text.as_py()))
+            if len(seen[use]) >= most:
+                yield from rows()
+    yield from rows()
+
+
+def encode(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    """Texts as codes of the vocabulary, with sums over its tokens, and the other tokens with their frequency."""
+    index, counts = known.value
+    logs = np.log10(counts + 1.0)
+    kinds = pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())]))
+    for batch in batches:
+        rows = []
         for text in batch.column("text").cast(pa.binary()):
-            seen.update(tokens(text.as_py()))
-            if len(seen) >= most:
-                yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["token", "n"])
-                seen.clear()
-    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["token", "n"])
+            words = tokens(text.as_py())
+            codes = np.array([index.get(w, len(index)) for w in words], np.int32)
+            found = codes[codes < len(index)]
+            others = Counter(w for w, k in zip(words, codes.tolist()) if k == len(index)) if len(found) < len(words) else {}
+            rows.append((len(words), len(found), logs[found].sum(), codes.tobytes(), [{"token": w, "times": n} for w, n in others.items()]))
+        columns = list(zip(*rows)) or [()] * 5
+        types = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), kinds]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "doc_id", "use")), *(pa.array(c, t) for c, t in zip(columns, types))],
+                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "codes", "rest"])
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], classes) -> Iterator[pa.RecordBatch]:
-    """Frequency of each pair of classes in kept and in held-back texts."""
-    index, size = classes.value, VOCABULARY + 1
-    counts = np.zeros((2, size * size), np.int64)
+def neighbours(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some whole texts with, for each token, the text's position, the code before and its own.
+
+    A block has about ``limit`` tokens, and ids that differ in their lower 32 bits only.
+    """
     for batch in batches:
-        for text, held in zip(batch.column("text").cast(pa.binary()), batch.column("held").to_pylist()):
-            now = np.array([index.get(t, VOCABULARY) for t in tokens(text.as_py())])
-            np.add.at(counts[int(held)], np.concatenate(([index.get(END, VOCABULARY)], now[:-1])) * size + now, 1)
+        sizes = np.array([len(c) // 4 for c in batch.column("codes").to_pylist()], np.int64)
+        high = batch.column("id").to_numpy() >> 32
+        block = np.cumsum(sizes) // limit + np.cumsum(np.diff(high, prepend=high[:1]) != 0)
+        starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], len(sizes)]):
+            texts = batch.slice(a, b - a)
+            now = np.frombuffer(b"".join(texts.column("codes").to_pylist()), np.int32).astype(np.int64)
+            # Each text closes with the end, which is the context of the next text's first word.
+            yield texts, np.repeat(np.arange(b - a), sizes[a:b]), np.concatenate((now[-1:], now[:-1])), now
+
+
+def count_common(batches: Iterator[pa.RecordBatch], common: int) -> Iterator[pa.RecordBatch]:
+    """Frequency of each pair of the ``common`` first codes in kept and in held-back texts."""
+    counts = np.zeros((3, common * common), np.int64)
+    for texts, owner, before, now in neighbours(batches):
+        use = texts.column("use").to_numpy()[owner]
+        at = (before < common) & (now < common)
+        for k in (KEPT, HELD):
+            here = at & (use == k)
+            counts[k] += np.bincount(before[here] * common + now[here], minlength=common * common)
     at = np.flatnonzero(counts.any(0))
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0][at]), pa.array(counts[1][at])], names=["pair", "kept", "held"])
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[KEPT][at]), pa.array(counts[HELD][at])], names=["pair", "kept", "held"])
 
 
-def interpolate(kept: np.ndarray, held: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Log10 probability of each class after each other class.
+def deal(batches: Iterator[pa.RecordBatch], size: int, common: int, parts: int, by_text: bool) -> Iterator[pa.RecordBatch]:
+    """Deal all other pairs into ``parts``, as packed arrays: once a text or, to learn from, once a block and use."""
+    for texts, owner, before, now in neighbours(batches):
+        ids, use = texts.column("id").to_numpy(), texts.column("use").to_numpy().astype(np.int64)
+        at = (before >= common) | (now >= common)
+        if not by_text:
+            at &= use[owner] != UNSEEN
+        label = owner[at] if by_text else use[owner[at]]
+        both, times = np.unique(label << _PAIR_BITS | (before[at] * size + now[at]), return_counts=True)
+        label, pairs = both >> _PAIR_BITS, both & ((1 << _PAIR_BITS) - 1)
+        order = np.argsort(pairs % parts, kind="stable")
+        label, pairs, times = label[order], pairs[order], times[order].astype(np.uint32)
+        edges = np.searchsorted(pairs % parts, np.arange(parts + 1))
+        keys = (pairs // parts).astype(np.uint32)
+        low = (ids[label] - ids[0] if by_text else np.zeros(0)).astype(np.int64)
+        low, uses = low.astype(np.int32), (use[label] if by_text else label).astype(np.uint8)
+        rows = [(p, ids[0], *(x[edges[p] : edges[p + 1]].tobytes() for x in (keys, low, uses, times))) for p in np.flatnonzero(np.diff(edges)).tolist()]
+        if rows:
+            types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "first", "keys", "texts", "uses", "times"])
+
+
+def gather(rows: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a part and, for each entry, its pair's position, use and frequency."""
+    keys, uses, times = (np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()])
+                         for name, kind in (("keys", np.uint32), ("uses", np.uint8), ("times", np.uint32)))
+    pairs, at = np.unique(keys, return_inverse=True)
+    return pairs.astype(np.int64) * parts + rows["part"][0].as_py(), at, uses, times
 
-    The weights of a class of contexts are those that make ``held`` most likely
-    under the estimates from ``kept``.
-    """
-    def estimates(counts: np.ndarray) -> list[np.ndarray]:
-        pairs = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        single = np.broadcast_to(counts.sum(0) / max(counts.sum(), 1), counts.shape)
-        return [pairs, single, np.full(counts.shape, 1 / len(counts))]
 
-    def bucket(counts: np.ndarray) -> np.ndarray:
-        return np.log2(counts.sum(1) + 1).astype(int)
+def estimates(before: np.ndarray, now: np.ndarray, times: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each pair's context, and the probability of its word from the pair, from the word alone and from neither."""
+    context, single = counts[before], counts[now] / max(counts.sum(), 1)
+    by_pair = np.where(context > 0, times / np.maximum(context, 1), single)
+    return np.log2(context + 1).astype(np.int64), np.stack([by_pair, single, np.full(len(now), 1 / len(counts))])
 
+
+def to_cells(before: np.ndarray, now: np.ndarray, kept: np.ndarray, held: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """How often held-back pairs fall in each cell: class of context and rounded estimates from the kept texts."""
+    at = held > 0
+    context, parts = estimates(before[at], now[at], kept[at], counts)
+    steps = np.rint(-STEPS * np.log2(np.clip(parts[:2], 2.0**-63, 1))).astype(np.int64)
+    cells, where = np.unique((context << 16) + (steps[0] << 8) + steps[1], return_inverse=True)
+    return pa.table({"cell": cells, "n": np.bincount(where, held[at], len(cells)).astype(np.int64)})
+
+
+def learn_weights(cells: np.ndarray, n: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:
+    """Weights of the three estimates for each class of contexts that make the held-back pairs most likely."""
+    estimate = np.stack([2.0 ** -((cells >> 8 & 255) / STEPS), 2.0 ** -((cells & 255) / STEPS), np.full(len(cells), 1 / size)])
     weights = np.full((64, 3), 1 / 3)
-    parts, own = estimates(kept), bucket(kept)
-    for b in np.unique(own):
-        rows = own == b
-        seen = held[rows]
-        at = seen > 0
-        if at.any():
-            p, n = np.stack([part[rows][at] for part in parts]), seen[at]
-            for _ in range(rounds):
-                share = weights[b][:, None] * p
-                weights[b] = (share / share.sum(0) * n).sum(1) / n.sum()
-    weights = np.maximum(weights, 1e-6)  # nothing is impossible
-    weights /= weights.sum(1, keepdims=True)
-    own = bucket(kept + held)
-    return np.log10(sum(weights[own, k, None] * part for k, part in enumerate(estimates(kept + held))))
-
-
-def score_known(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """Per text the sums over frequent tokens, and the other tokens with their frequency."""
-    index, counts, pairs = known.value
-    logs = np.log10(counts + 1.0)
-    kinds = pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())]))
-    for batch in batches:
-        rows = []
-        for text in batch.column("text").cast(pa.binary()):
-            words = tokens(text.as_py())
-            at = np.array([index.get(w, -1) for w in words])
-            near = np.where((at < 0) | (at > VOCABULARY), VOCABULARY, at)
-            if index.get(END, VOCABULARY) >= VOCABULARY:
-                near[-1] = VOCABULARY
-            model = pairs[np.concatenate((near[-1:], near[:-1])), near].sum()
-            found = at[at >= 0]
-            rare = found[found >= VOCABULARY]
-            others = Counter(w for w, k in zip(words, at.tolist()) if k < 0)
-            rows.append((len(words), len(found), logs[found].sum(), model + logs[rare].sum(), int((near == VOCABULARY).sum()),
-                         [{"token": w, "times": n} for w, n in others.items()]))
-        columns = list(zip(*rows)) or [()] * 6
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), kinds]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                                         names=["row", "n_tokens", "n_known", "logs", "model", "n_rare", "rest"])
-
-
-def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int = 1 << 18) -> DataFrame:
+    for k in range(64):
+        at = cells >> 16 == k
+        weights[k] = weights[max(k - 1, 0)]  # a class without held-back pairs is like the next rarer one
+        for _ in range(rounds if at.any() else 0):
+            share = weights[k][:, None] * estimate[:, at]
+            weights[k] = (share / share.sum(0) * n[at]).sum(1) / n[at].sum()
+        weights[k] = np.maximum(weights[k], 1e-6)  # nothing is impossible
+        weights[k] /= weights[k].sum()
+    return weights
+
+
+def log_probability(before: np.ndarray, now: np.ndarray, times: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    context, parts = estimates(before, now, times, counts)
+    return np.log10((weights[context].T * parts).sum(0))
+
+
+def score_part(rows: pa.Table, parts: int, model) -> pa.Table:
+    """Each text's sum over the pairs of a part, packed by slots of the texts' ids."""
+    counts, weights = model.value
+    pairs, at, uses, times = gather(rows, parts)
+    seen = np.bincount(at, times * (uses != UNSEEN), len(pairs))
+    logs = log_probability(*np.divmod(pairs, len(counts)), seen, counts, weights)
+    ids = np.concatenate([np.frombuffer(x, np.int32) + np.int64(first) for x, first in zip(rows["texts"].to_pylist(), rows["first"].to_pylist())])
+    ids, owner = np.unique(ids, return_inverse=True)
+    sums = np.bincount(owner, logs[at] * times, len(ids))
+    slots = ids % parts
+    found = np.unique(slots)
+    return pa.table({"slot": found, "ids": pa.array([ids[slots == s].tobytes() for s in found], pa.binary()),
+                     "sums": pa.array([sums[slots == s].tobytes() for s in found], pa.binary())})
+
+
+def add_parts(rows: pa.Table) -> pa.Table:
+    """Add up what the parts found for the texts of one slot."""
+    ids, sums = (np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()]) for name, kind in (("ids", np.int64), ("sums", np.float64)))
+    order = np.lexsort((sums, ids))  # one order of addition, so that reruns agree
+    ids, at = np.unique(ids[order], return_inverse=True)
+    return pa.table({"id": ids, "others": np.bincount(at, sums[order], len(ids))})
+
+
+def score_common(batches: Iterator[pa.RecordBatch], common: int, rare: int, logs) -> Iterator[pa.RecordBatch]:
+    """Each text's sum over pairs of common tokens, and its number of tokens outside the vocabulary."""
+    for texts, owner, before, now in neighbours(batches):
+        at = (before < common) & (now < common)
+        sums = np.bincount(owner[at], logs.value[before[at] * common + now[at]], texts.num_rows)
+        n_rare = np.bincount(owner[now == rare], minlength=texts.num_rows)
+        yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in ("id", "doc_id", "use", "n_tokens", "n_frequent", "logs")), pa.array(sums, pa.float64()), pa.array(n_rare)],
+                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "model", "n_rare"])
+
+
+def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int = (1 << 18) - 1, common: int = 1024,
+                part_tokens: int = 8_000_000) -> DataFrame:
     """Log10 probability of every row of ``docs`` (doc_id, text) under a model of its training rows.
 
     ``train`` says which rows to learn from, ``held_back`` which of these first
@@ -121,39 +217,64 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
     end), n_known (tokens seen in training), train_tokens, base_score (from
     single tokens, one added to each count) and score. NULL counts as an empty
     text; repeated rows stay, and other columns are ignored. Without training
-    rows every token is unknown.
+    rows every token is unknown. ``frequent`` is below 2**18.
     """
     spark = docs.sparkSession
-    marked = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("trained"), F.coalesce(held_back, F.lit(False)).alias("held"))
-    learn = marked.where("trained").select("text", "held")
-    counts = stored(learn.mapInArrow(count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n")), "model_tokens")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    use = F.when(~F.coalesce(train, F.lit(False)), UNSEEN).when(F.coalesce(held_back, F.lit(False)), HELD).otherwise(KEPT)
+    marked = docs.select("doc_id", "text", use.alias("use"))
+    found = marked.where(F.col("use") != UNSEEN).select("text", "use").mapInArrow(count_tokens, "token binary, n long, held long")
+    counts = stored(found.groupBy("token").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "model_tokens")
+    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "held")), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "token").limit(frequent).toArrow()  # a table of bounded size
-    index = {t: k for k, t in enumerate(top["token"].to_pylist())}
-    classes = spark.sparkContext.broadcast({t: k for t, k in index.items() if k < VOCABULARY})
-    size = VOCABULARY + 1
-    pairs = learn.mapInArrow(lambda b: count_pairs(b, classes), "pair long, kept long, held long").groupBy("pair").agg(
-        F.sum("kept").alias("kept"), F.sum("held").alias("held")).toArrow()  # at most size * size rows
-    matrices = np.zeros((2, size * size))
-    for k, name in enumerate(("kept", "held")):
-        matrices[k][pairs["pair"].to_numpy()] = pairs[name].to_numpy()
-    known = spark.sparkContext.broadcast((index, top["n"].to_numpy(), interpolate(*matrices.reshape(2, size, size)).astype(np.float32)))
-    rare = top["n"].to_numpy()[:VOCABULARY].sum()
-    rare_tokens, rare_types = total.n - int(rare), max(total.v - VOCABULARY, 0)
-
-    rows = marked.select(F.struct("doc_id", "trained", F.monotonically_increasing_id().alias("id")).alias("row"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
-    # Written once, so that the rows' numbers stay the same whatever runs again.
-    sums = stored(rows.mapInArrow(lambda b: score_known(b, known), f"row {kind}, n_tokens long, n_known long, logs double, model double, n_rare long, "
-                                                                   "rest array<struct<token:binary,times:long>>"), "model_sums")
-    rest = sums.select("row.id", F.explode("rest").alias("r")).select("id", "r.token", "r.times").join(counts, "token")
+    vocabulary = {t: k for k, t in enumerate(top["token"].to_pylist())}
+    size = len(vocabulary) + 1
+    # Of each code; the last one is for all other tokens.
+    n, held = (np.append(top[c].to_numpy(), total[c] - top[c].to_numpy().sum()).astype(np.int64) for c in ("n", "held"))
+
+    known = spark.sparkContext.broadcast((vocabulary, n[:-1]))
+    kind = marked.schema["doc_id"].dataType.simpleString()
+    # Written once, so that the rows' ids stay the same whatever runs again.
+    coded = stored(marked.withColumn("id", F.monotonically_increasing_id()).mapInArrow(
+        lambda b: encode(b, known), f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, codes binary, "
+                                    "rest array<struct<token:binary,times:long>>"), "model_codes")
+    sequences = coded.select("id", "use", "codes")
+    pairs = sequences.mapInArrow(lambda b: count_common(b, common), "pair long, kept long, held long").groupBy("pair").agg(
+        F.sum("kept").alias("kept"), F.sum("held").alias("held")).toArrow()  # at most common * common rows
+    # A part's keys have 32 bits, so there are 16 parts at least.
+    parts = max(16, -(-(coded.agg(F.sum("n_tokens")).first()[0] or 0) // part_tokens))
+
+    kept_counts = spark.sparkContext.broadcast(n - held)
+
+    def part_cells(rows: pa.Table) -> pa.Table:
+        pairs, at, uses, times = gather(rows, parts)
+        kept, held = (np.bincount(at, times * (uses == k), len(pairs)) for k in (KEPT, HELD))
+        return to_cells(*np.divmod(pairs, size), kept, held, kept_counts.value)
+
+    cells = sequences.mapInArrow(lambda b: deal(b, size, common, parts, False), _DEALT).groupBy("part").applyInArrow(part_cells, "cell long, n long")
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most 64 * 256 * 256 rows
+    before, now = np.divmod(pairs["pair"].to_numpy(), common)
+    cells = pa.concat_tables([cells.select(["cell", "n"]), to_cells(before, now, pairs["kept"].to_numpy(), pairs["held"].to_numpy(), n - held)])
+    weights = learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), size)
+
+    side = np.arange(common * common)
+    before, now = (np.minimum(x, size - 1) for x in np.divmod(side, common))
+    times = np.zeros(common * common)
+    times[pairs["pair"].to_numpy()] = pairs["kept"].to_numpy() + pairs["held"].to_numpy()
+    logs = spark.sparkContext.broadcast(log_probability(before, now, times, n, weights))
+    model = spark.sparkContext.broadcast((n, weights))
+    others = sequences.mapInArrow(lambda b: deal(b, size, common, parts, True), _DEALT).groupBy("part").applyInArrow(
+        lambda rows: score_part(rows, parts, model), "slot long, ids binary, sums binary").groupBy("slot").applyInArrow(add_parts, "id long, others double")
+
+    rest = coded.select("id", F.explode("rest").alias("r")).select("id", "r.token", "r.times").join(counts, "token")
     rest = rest.groupBy("id").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
-    n_known = F.col("n_known") + F.coalesce("found", F.lit(0))
-    more = F.coalesce("more", F.lit(0.0))
-    return sums.select("row.*", "n_tokens", "n_known", "logs", "model", "n_rare").join(rest, "id", "left").select(
-        "doc_id", "trained", "n_tokens", n_known.alias("n_known"), F.lit(total.n).cast("long").alias("train_tokens"),
+    sums = coded.drop("rest").mapInArrow(lambda b: score_common(b, common, size - 1, logs),
+                                         f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, model double, n_rare long")
+    more, rare = F.coalesce("more", F.lit(0.0)), float(n[-1] + total.v - len(vocabulary) + 1)
+    return sums.join(others, "id", "left").join(rest, "id", "left").select(
+        "doc_id", (F.col("use") != UNSEEN).alias("trained"), "n_tokens", (F.col("n_frequent") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
-        (F.col("model") + more - F.col("n_rare") * F.log10(F.lit(float(rare_tokens + rare_types + 1)))).alias("score"))
+        (F.col("model") + F.coalesce("others", F.lit(0.0)) + more - F.col("n_rare") * F.log10(F.lit(rare))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
