@@ -209,7 +209,7 @@ def score_common(batches: Iterator[pa.RecordBatch], common: int, rare: int, logs
 
 
 def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int = (1 << 18) - 1, common: int = 1024,
-                part_tokens: int = 8_000_000) -> DataFrame:
+                part_tokens: int = 4_000_000) -> DataFrame:
     """Log10 probability of every row of ``docs`` (doc_id, text) under a model of its training rows.
 
     ``train`` says which rows to learn from, ``held_back`` which of these first
