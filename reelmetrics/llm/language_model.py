@@ -6,11 +6,11 @@ frequency, how much the estimates from pairs, from single words and from none
 should weigh to predict the part held back. The final model uses all counts.
 
 Every pair of neighbouring words is counted. Texts are first coded by the
-model's vocabulary, its ``frequent`` most frequent tokens; rarer words share one
-code, and a rarer word's part of it follows from its own count. Pairs of two very
-common words are counted in a small matrix that every task can hold, as they
-occur everywhere. All other pairs, whose number grows with the corpus, are dealt
-by pair over many tasks, which count them and score them for each text.
+``frequent`` most frequent tokens, whose counts every task can hold. Pairs of two
+very common words are counted in a small matrix, as they occur everywhere. Other
+pairs of coded words are dealt by pair over many tasks, which count them and
+score them for each text. Pairs with a rarer word are rows of a table, joined to
+the words' counts. Which way a pair goes changes nothing in the result.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ UNSEEN, KEPT, HELD = 0, 1, 2
 #: Probabilities are told apart by this many steps for each factor of two while weights are learned.
 STEPS = 4
 _PAIR_BITS = 36
+#: A pair of words in a text, with the frequency of each if it is a frequent token, and of the pair in the text.
+_OTHERS = ("before", "now", "before_n", "before_held", "now_n", "now_held", "times")
 _DEALT = "part long, first long, keys binary, texts binary, uses binary, times binary"
 
 
@@ -61,18 +63,25 @@ def count_tokens(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iter
 
 
 def encode(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """Texts as codes of the vocabulary, with sums over its tokens, and the other tokens with their frequency."""
-    index, counts = known.value
+    """Texts as codes of the frequent tokens, with sums over these, and the pairs that hold another token."""
+    index, counts, held = known.value
     logs = np.log10(counts + 1.0)
-    kinds = pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int64())]))
+
+    def of(word: bytes) -> tuple[int | None, int | None]:
+        at = index.get(word)
+        return (None, None) if at is None else (int(counts[at]), int(held[at]))
+
+    kinds = pa.list_(pa.struct([(c, pa.binary() if c in ("before", "now") else pa.int64()) for c in _OTHERS]))
     for batch in batches:
         rows = []
         for text in batch.column("text").cast(pa.binary()):
             words = tokens(text.as_py())
             codes = np.array([index.get(w, len(index)) for w in words], np.int32)
             found = codes[codes < len(index)]
-            others = Counter(w for w, k in zip(words, codes.tolist()) if k == len(index)) if len(found) < len(words) else {}
-            rows.append((len(words), len(found), logs[found].sum(), codes.tobytes(), [{"token": w, "times": n} for w, n in others.items()]))
+            rare = codes == len(index)
+            # The end, the last token, is also the context of the first.
+            others = Counter((words[k - 1], words[k]) for k in np.flatnonzero(rare | np.roll(rare, 1)).tolist())
+            rows.append((len(words), len(found), logs[found].sum(), codes.tobytes(), [dict(zip(_OTHERS, (*p, *of(p[0]), *of(p[1]), n))) for p, n in others.items()]))
         columns = list(zip(*rows)) or [()] * 5
         types = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), kinds]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "doc_id", "use")), *(pa.array(c, t) for c, t in zip(columns, types))],
@@ -110,10 +119,10 @@ def count_common(batches: Iterator[pa.RecordBatch], common: int) -> Iterator[pa.
 
 
 def deal(batches: Iterator[pa.RecordBatch], size: int, common: int, parts: int, by_text: bool) -> Iterator[pa.RecordBatch]:
-    """Deal all other pairs into ``parts``, as packed arrays: once a text or, to learn from, once a block and use."""
+    """Deal all other pairs of frequent tokens into ``parts``, as packed arrays: once a text or, to learn from, once a block and use."""
     for texts, owner, before, now in neighbours(batches):
         ids, use = texts.column("id").to_numpy(), texts.column("use").to_numpy().astype(np.int64)
-        at = (before >= common) | (now >= common)
+        at = ((before >= common) | (now >= common)) & (before < size) & (now < size)
         if not by_text:
             at &= use[owner] != UNSEEN
         label = owner[at] if by_text else use[owner[at]]
@@ -139,19 +148,22 @@ def gather(rows: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return pairs.astype(np.int64) * parts + rows["part"][0].as_py(), at, uses, times
 
 
-def estimates(before: np.ndarray, now: np.ndarray, times: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each pair's context, and the probability of its word from the pair, from the word alone and from neither."""
-    context, single = counts[before], counts[now] / max(counts.sum(), 1)
+def estimates(context: np.ndarray, word: np.ndarray, times: np.ndarray, total: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each pair's context, and the probability of its word from the pair, from the word alone and from neither.
+
+    ``context``, ``word`` and ``times`` are the frequencies of both words and of the pair among ``total`` tokens.
+    """
+    single = word / max(total, 1)
     by_pair = np.where(context > 0, times / np.maximum(context, 1), single)
-    return np.log2(context + 1).astype(np.int64), np.stack([by_pair, single, np.full(len(now), 1 / len(counts))])
+    return np.log2(context + 1).astype(np.int64), np.stack([by_pair, single, np.full(len(word), 1 / size)])
 
 
-def to_cells(before: np.ndarray, now: np.ndarray, kept: np.ndarray, held: np.ndarray, counts: np.ndarray) -> pa.Table:
+def to_cells(context: np.ndarray, word: np.ndarray, kept: np.ndarray, held: np.ndarray, total: int, size: int) -> pa.Table:
     """How often held-back pairs fall in each cell: class of context and rounded estimates from the kept texts."""
     at = held > 0
-    context, parts = estimates(before[at], now[at], kept[at], counts)
+    classes, parts = estimates(context[at], word[at], kept[at], total, size)
     steps = np.rint(-STEPS * np.log2(np.clip(parts[:2], 2.0**-63, 1))).astype(np.int64)
-    cells, where = np.unique((context << 16) + (steps[0] << 8) + steps[1], return_inverse=True)
+    cells, where = np.unique((classes << 16) + (steps[0] << 8) + steps[1], return_inverse=True)
     return pa.table({"cell": cells, "n": np.bincount(where, held[at], len(cells)).astype(np.int64)})
 
 
@@ -170,17 +182,17 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, size: int, rounds: int = 50)
     return weights
 
 
-def log_probability(before: np.ndarray, now: np.ndarray, times: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    context, parts = estimates(before, now, times, counts)
-    return np.log10((weights[context].T * parts).sum(0))
+def log_probability(context: np.ndarray, word: np.ndarray, times: np.ndarray, total: int, weights: np.ndarray, size: int) -> np.ndarray:
+    classes, parts = estimates(context, word, times, total, size)
+    return np.log10((weights[classes].T * parts).sum(0))
 
 
 def score_part(rows: pa.Table, parts: int, model) -> pa.Table:
     """Each text's sum over the pairs of a part, packed by slots of the texts' ids."""
-    counts, weights = model.value
+    counts, *rest = model.value
     pairs, at, uses, times = gather(rows, parts)
-    seen = np.bincount(at, times * (uses != UNSEEN), len(pairs))
-    logs = log_probability(*np.divmod(pairs, len(counts)), seen, counts, weights)
+    before, now = np.divmod(pairs, len(counts))
+    logs = log_probability(counts[before], counts[now], np.bincount(at, times * (uses != UNSEEN), len(pairs)), *rest)
     ids = np.concatenate([np.frombuffer(x, np.int32) + np.int64(first) for x, first in zip(rows["texts"].to_pylist(), rows["first"].to_pylist())])
     ids, owner = np.unique(ids, return_inverse=True)
     sums = np.bincount(owner, logs[at] * times, len(ids))
@@ -198,14 +210,39 @@ def add_parts(rows: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "others": np.bincount(at, sums[order], len(ids))})
 
 
-def score_common(batches: Iterator[pa.RecordBatch], common: int, rare: int, logs) -> Iterator[pa.RecordBatch]:
-    """Each text's sum over pairs of common tokens, and its number of tokens outside the vocabulary."""
+def score_common(batches: Iterator[pa.RecordBatch], common: int, logs) -> Iterator[pa.RecordBatch]:
+    """Each text's sum over pairs of common tokens."""
     for texts, owner, before, now in neighbours(batches):
         at = (before < common) & (now < common)
         sums = np.bincount(owner[at], logs.value[before[at] * common + now[at]], texts.num_rows)
-        n_rare = np.bincount(owner[now == rare], minlength=texts.num_rows)
-        yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in ("id", "doc_id", "use", "n_tokens", "n_frequent", "logs")), pa.array(sums, pa.float64()), pa.array(n_rare)],
-                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "model", "n_rare"])
+        yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in ("id", "doc_id", "use", "n_tokens", "n_frequent", "logs")), pa.array(sums, pa.float64())],
+                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "model"])
+
+
+def with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Fill in how often the words of each pair occur in training, where the pair doesn't say so yet."""
+    for word in ("before", "now"):
+        n, held = f"{word}_n", f"{word}_held"
+        # A frequent word needs no row of ``counts``; a key that no token can have spreads such pairs.
+        key = F.when(F.col(n).isNull(), F.col(word)).otherwise(F.concat(F.lit(END), F.col("id").cast("string").cast("binary")))
+        found = counts.select(F.col("token").alias("key"), F.col("n").alias("found_n"), F.col("held").alias("found_held"))
+        pairs = pairs.withColumn("key", key).join(found, "key", "left").withColumns({
+            n: F.coalesce(n, "found_n", F.lit(0)), held: F.coalesce(held, "found_held", F.lit(0))}).drop("key", "found_n", "found_held")
+    return pairs
+
+
+def other_cells(batches: Iterator[pa.RecordBatch], total: int, size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before_n, before_held, now_n, now_held, kept, held = (batch.column(c).to_numpy() for c in (*_OTHERS[2:6], "kept", "held"))
+        yield from to_cells(before_n - before_held, now_n - now_held, kept, held, total, size).to_batches()
+
+
+def score_others(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """Add each pair's part of its text's score."""
+    for batch in batches:
+        before, now, seen, times = (batch.column(c).to_numpy() for c in ("before_n", "now_n", "seen", "times"))
+        logs = log_probability(before, now, seen, *model.value[1:])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(times * logs)], names=[*batch.schema.names, "score"])
 
 
 def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int = (1 << 18) - 1, common: int = 1024,
@@ -217,7 +254,8 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
     end), n_known (tokens seen in training), train_tokens, base_score (from
     single tokens, one added to each count) and score. NULL counts as an empty
     text; repeated rows stay, and other columns are ignored. Without training
-    rows every token is unknown. ``frequent`` is below 2**18.
+    rows every token is unknown. ``frequent`` is below 2**18
+    and, like ``common`` and ``part_tokens``, steers only the work, not the result.
     """
     spark = docs.sparkSession
     use = F.when(~F.coalesce(train, F.lit(False)), UNSEEN).when(F.coalesce(held_back, F.lit(False)), HELD).otherwise(KEPT)
@@ -227,54 +265,65 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
     total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "held")), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "token").limit(frequent).toArrow()  # a table of bounded size
     vocabulary = {t: k for k, t in enumerate(top["token"].to_pylist())}
-    size = len(vocabulary) + 1
-    # Of each code; the last one is for all other tokens.
-    n, held = (np.append(top[c].to_numpy(), total[c] - top[c].to_numpy().sum()).astype(np.int64) for c in ("n", "held"))
+    n, held = (top[c].to_numpy().astype(np.int64) for c in ("n", "held"))
+    coded_words, size = len(vocabulary), total.v + 1  # all unseen words count as one
+    common = min(common, coded_words)
 
-    known = spark.sparkContext.broadcast((vocabulary, n[:-1]))
+    known = spark.sparkContext.broadcast((vocabulary, n, held))
     kind = marked.schema["doc_id"].dataType.simpleString()
     # Written once, so that the rows' ids stay the same whatever runs again.
     coded = stored(marked.withColumn("id", F.monotonically_increasing_id()).mapInArrow(
         lambda b: encode(b, known), f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, codes binary, "
-                                    "rest array<struct<token:binary,times:long>>"), "model_codes")
+                                    f"rest array<struct<{','.join(c + (':binary' if c in ('before', 'now') else ':long') for c in _OTHERS)}>>"), "model_codes")
     sequences = coded.select("id", "use", "codes")
     pairs = sequences.mapInArrow(lambda b: count_common(b, common), "pair long, kept long, held long").groupBy("pair").agg(
         F.sum("kept").alias("kept"), F.sum("held").alias("held")).toArrow()  # at most common * common rows
     # A part's keys have 32 bits, so there are 16 parts at least.
     parts = max(16, -(-(coded.agg(F.sum("n_tokens")).first()[0] or 0) // part_tokens))
 
+    rest = coded.select("id", "use", F.explode("rest").alias("r")).select("id", "use", "r.*").withColumn("coded", F.col("now_n").isNotNull())
+    rest = stored(with_counts(rest, counts), "model_others")
+    times = lambda k: F.sum(F.when(F.col("use") == k, F.col("times")).otherwise(0))
+    learned = rest.where(F.col("use") != UNSEEN).groupBy("before", "now").agg(times(KEPT).alias("kept"), times(HELD).alias("held"), *(F.max(c).alias(c) for c in _OTHERS[2:6]))
+
+    kept_total = total.n - total.held
     kept_counts = spark.sparkContext.broadcast(n - held)
 
     def part_cells(rows: pa.Table) -> pa.Table:
         pairs, at, uses, times = gather(rows, parts)
         kept, held = (np.bincount(at, times * (uses == k), len(pairs)) for k in (KEPT, HELD))
-        return to_cells(*np.divmod(pairs, size), kept, held, kept_counts.value)
+        before, now = np.divmod(pairs, coded_words)
+        return to_cells(kept_counts.value[before], kept_counts.value[now], kept, held, kept_total, size)
 
-    cells = sequences.mapInArrow(lambda b: deal(b, size, common, parts, False), _DEALT).groupBy("part").applyInArrow(part_cells, "cell long, n long")
+    cells = sequences.mapInArrow(lambda b: deal(b, coded_words, common, parts, False), _DEALT).groupBy("part").applyInArrow(part_cells, "cell long, n long")
+    cells = cells.unionByName(learned.where("held > 0").mapInArrow(lambda b: other_cells(b, kept_total, size), "cell long, n long"))
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most 64 * 256 * 256 rows
     before, now = np.divmod(pairs["pair"].to_numpy(), common)
-    cells = pa.concat_tables([cells.select(["cell", "n"]), to_cells(before, now, pairs["kept"].to_numpy(), pairs["held"].to_numpy(), n - held)])
+    cells = pa.concat_tables([cells.select(["cell", "n"]), to_cells((n - held)[before], (n - held)[now], pairs["kept"].to_numpy(), pairs["held"].to_numpy(), kept_total, size)])
     weights = learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), size)
 
-    side = np.arange(common * common)
-    before, now = (np.minimum(x, size - 1) for x in np.divmod(side, common))
-    times = np.zeros(common * common)
-    times[pairs["pair"].to_numpy()] = pairs["kept"].to_numpy() + pairs["held"].to_numpy()
-    logs = spark.sparkContext.broadcast(log_probability(before, now, times, n, weights))
-    model = spark.sparkContext.broadcast((n, weights))
-    others = sequences.mapInArrow(lambda b: deal(b, size, common, parts, True), _DEALT).groupBy("part").applyInArrow(
+    before, now = np.divmod(np.arange(common * common), common)
+    seen = np.zeros(common * common)
+    seen[pairs["pair"].to_numpy()] = pairs["kept"].to_numpy() + pairs["held"].to_numpy()
+    logs = spark.sparkContext.broadcast(log_probability(n[before], n[now], seen, total.n, weights, size))
+    model = spark.sparkContext.broadcast((n, total.n, weights, size))
+    packed = sequences.mapInArrow(lambda b: deal(b, coded_words, common, parts, True), _DEALT).groupBy("part").applyInArrow(
         lambda rows: score_part(rows, parts, model), "slot long, ids binary, sums binary").groupBy("slot").applyInArrow(add_parts, "id long, others double")
 
-    rest = coded.select("id", F.explode("rest").alias("r")).select("id", "r.token", "r.times").join(counts, "token")
-    rest = rest.groupBy("id").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
-    sums = coded.drop("rest").mapInArrow(lambda b: score_common(b, common, size - 1, logs),
-                                         f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, model double, n_rare long")
-    more, rare = F.coalesce("more", F.lit(0.0)), float(n[-1] + total.v - len(vocabulary) + 1)
-    return sums.join(others, "id", "left").join(rest, "id", "left").select(
-        "doc_id", (F.col("use") != UNSEEN).alias("trained"), "n_tokens", (F.col("n_frequent") + F.coalesce("found", F.lit(0))).alias("n_known"),
+    found = rest.join(learned.select("before", "now", (F.col("kept") + F.col("held")).alias("seen")), ["before", "now"], "left").select(
+        "id", "coded", "before_n", "now_n", F.coalesce("seen", F.lit(0)).alias("seen"), "times")
+    found = found.mapInArrow(lambda b: score_others(b, model), "id long, coded boolean, before_n long, now_n long, seen long, times long, score double")
+    found = found.groupBy("id").agg(
+        F.sum("score").alias("rest"), F.sum(F.when(~F.col("coded") & (F.col("now_n") > 0), F.col("times"))).alias("known"),
+        F.sum(F.when(~F.col("coded"), F.col("times") * F.log10(F.col("now_n") + 1))).alias("more"))
+    sums = coded.drop("rest").mapInArrow(lambda b: score_common(b, common, logs),
+                                         f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, model double")
+    given = lambda c: F.coalesce(c, F.lit(0))
+    return sums.join(packed, "id", "left").join(found, "id", "left").select(
+        "doc_id", (F.col("use") != UNSEEN).alias("trained"), "n_tokens", (F.col("n_frequent") + given("known")).alias("n_known"),
         F.lit(total.n).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
-        (F.col("model") + F.coalesce("others", F.lit(0.0)) + more - F.col("n_rare") * F.log10(F.lit(rare))).alias("score"))
+        (F.col("logs") + given("more") - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
+        (F.col("model") + given("others") + given("rest")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

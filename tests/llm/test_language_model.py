@@ -27,8 +27,8 @@ def test_base_score_equals_plain_counting(corpus, frequent):
         assert r.score < 0
 
 
-@pytest.mark.parametrize("common", [1, 3, 1024])
-def test_score_mixes_pairs_and_words(corpus, common):
+@pytest.mark.parametrize("common, frequent", [(1, 1000), (3, 1000), (1024, 1000), (1, 3), (1024, 2), (1, 0)])
+def test_score_mixes_pairs_and_words(corpus, common, frequent):
     """Without held-back texts all three estimates weigh the same, wherever a pair is counted."""
     rows = [(1, "a b a b c"), (2, "b a"), (3, None), (4, "c a b d"), (5, "d zzz b")]
     seen, pairs = Counter(), Counter()
@@ -42,12 +42,23 @@ def test_score_mixes_pairs_and_words(corpus, common):
         words = split(text)
         return sum(math.log10(((pairs[h, w] / seen[h] if seen[h] else seen[w] / n) + seen[w] / n + 1 / size) / 3) for h, w in zip(["\n", *words], words))
 
-    out = score_texts(corpus(rows), F.col("doc_id") < 5, F.lit(False), common=common, part_tokens=1).collect()
+    out = score_texts(corpus(rows), F.col("doc_id") < 5, F.lit(False), frequent, common, part_tokens=1).collect()
     assert len(out) == len(rows)
     for r in out:
         assert math.isclose(r.score, expected(dict(rows)[r.doc_id]), rel_tol=1e-9), r
 
 
+def test_frequent_tokens_change_no_score(corpus):
+    """Weights are learned from the same pairs, however many tokens have a code."""
+    texts = ["a b c d", "a b e f a b", "c d a b", "g h c d", "e f g h", "a b c d zzz", "g h i"]
+    rows = list(enumerate(texts * 3))
+    score = lambda frequent: {r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(
+        corpus(rows), F.col("doc_id") % 7 != 5, F.col("doc_id") % 3 == 0, frequent, common=2).collect()}
+    whole, few = score(1000), score(4)
+    for i in whole:
+        assert np.allclose(whole[i], few[i], rtol=1e-9), i
+
+
 def test_weights_follow_the_better_estimate():
     cells, n = np.array([(5 << 16) + (0 << 8) + 40, (7 << 16) + (252 << 8) + 8]), np.array([10, 10])
     weights = learn_weights(cells, n, 1000)
