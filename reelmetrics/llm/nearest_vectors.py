@@ -3,7 +3,7 @@
 Pivots cut the space into cells; every vector belongs to its nearest pivot.
 From a cell's size and radius follow bounds on the scores its members can
 reach for a group of queries. Only cells that can still hold a top-k member are
-sent to the group, in blocks, and solved there.
+sent to the group and solved there, a block of queries against a block of data.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from reelmetrics.llm.common import stored, table
 
 Vectors = np.ndarray
+#: What a block of queries and the block of data it is compared with have in common.
+BLOCK = ["query_cell", "query_block", "cell", "block"]
 
 
 def matrix(column: pa.Array, width: int) -> Vectors:
@@ -64,7 +66,8 @@ def best(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         x, q = matrix(data["vector"].combine_chunks(), width), matrix(queries["query"].combine_chunks(), width)
         if float(np.abs(x).max()) * float(np.abs(q).max()) * width < 2**53:  # doubles are exact then, and faster
             x, q = x.astype(np.float64), q.astype(np.float64)
-        for query, scores in zip(queries["query_id"].to_pylist(), q @ x.T):
+        step = max(1, (1 << 22) // len(x))  # queries whose scores are in memory together
+        for query, scores in zip(queries["query_id"].to_pylist(), (s for k in range(0, len(q), step) for s in q[k : k + step] @ x.T)):
             at = np.flatnonzero(ids != query)
             if len(at) > k:
                 least = np.partition(scores[at], len(at) - k)[len(at) - k]
@@ -76,6 +79,21 @@ def best(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     return pa.table(out, schema=pa.schema([(n, pa.int64()) for n in out]))
 
 
+def in_blocks(parts: DataFrame, is_query: str, pairs: DataFrame, cells: dict[int, int], groups: dict[int, int], block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and data such that equal values of ``BLOCK`` bring every query together once with each row of the cells it needs.
+
+    ``cells`` and ``groups`` have the number of rows and of queries of each cell. A block has about ``block_rows`` of either.
+    """
+    blocks = lambda sizes, cell: F.create_map(*[F.lit(v) for c, n in sizes.items() for v in (c, -(-n // block_rows))])[F.col(cell)]
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), (count - 1).cast("long")))
+    pairs = F.broadcast(pairs)
+    data = parts.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks(cells, "cell"))).join(pairs, "cell")
+    data = data.select("vec_id", "vector", "query_cell", "cell", "block", every(blocks(groups, "query_cell")).alias("query_block"))
+    asked = parts.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("cell").alias("query_cell"))
+    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("query_id"), blocks(groups, "query_cell"))).join(pairs, "query_cell")
+    return asked.select("query_id", "query", "query_cell", "cell", "query_block", every(blocks(cells, "cell")).alias("block")), data
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 64, seed: int = 7, block_rows: int = 20_000) -> DataFrame:
     """The ``k`` rows of highest inner product for every query row.
 
@@ -96,18 +114,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, pivots: int = 64, se
     centres = np.array([r.vector for r in sample], np.float64)
     parts = stored(usable.mapInArrow(lambda b: assign(b, centres), "vec_id long, vector array<long>, cell int, distance double, length double"), "nearest_cells")
     cells = parts.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()  # at most one row per pivot
-    groups = parts.where(is_query).groupBy("cell").agg(F.max("distance"), F.max("length")).collect()
+    groups = parts.where(is_query).groupBy("cell").agg(F.max("distance"), F.max("length"), F.count("*")).collect()
     if not groups:
         return empty
-    pairs = spark.createDataFrame(needed_cells(centres, cells, groups, k), "query_cell int, cell int")
-    sizes = {c[0]: -(-c[1] // block_rows) for c in cells}
-    blocks = F.create_map(*[F.lit(v) for item in sizes.items() for v in item])[F.col("cell")]
-    data = parts.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).join(F.broadcast(pairs), "cell")
-    asked = parts.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("cell").alias("query_cell"))
-    asked = asked.join(F.broadcast(pairs), "query_cell").select(
-        "query_id", "query", "query_cell", "cell", F.explode(F.sequence(F.lit(0).cast("long"), (blocks - 1).cast("long"))).alias("block"))
-    keys = ["query_cell", "cell", "block"]
-    found = asked.groupBy(*keys).cogroup(data.select("vec_id", "vector", *keys).groupBy(*keys)).applyInArrow(
+    pairs = spark.createDataFrame(needed_cells(centres, cells, [g[:3] for g in groups], k), "query_cell int, cell int")
+    asked, data = in_blocks(parts, is_query, pairs, {c[0]: c[1] for c in cells}, {g[0]: g[3] for g in groups}, block_rows)
+    found = asked.groupBy(*BLOCK).cogroup(data.groupBy(*BLOCK)).applyInArrow(
         lambda q, d: best(q, d, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

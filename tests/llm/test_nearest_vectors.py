@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelmetrics.llm.nearest_vectors import nearest, needed_cells
+from reelmetrics.llm.nearest_vectors import BLOCK, in_blocks, nearest, needed_cells
 
 
 def brute(rows, k, every):
@@ -31,6 +31,17 @@ def test_fewer_candidates_than_k_and_no_rows(spark):
     assert nearest(df.where("vec_id > 9"), "vec_id = 0").count() == 0
 
 
+def test_queries_of_one_cell_are_dealt_over_blocks(spark):
+    """All rows are queries of one cell; each must meet each row exactly once, in blocks of about 50."""
+    parts = spark.range(400).selectExpr("id AS vec_id", "array(id) AS vector", "0 AS cell")
+    pairs = spark.createDataFrame([(0, 0)], "query_cell int, cell int")
+    asked, data = in_blocks(parts, "true", pairs, {0: 400}, {0: 400}, 50)
+    assert max(r["count"] for r in asked.groupBy(*BLOCK).count().collect()) < 100
+    assert max(r["count"] for r in data.groupBy(*BLOCK).count().collect()) < 100
+    met = asked.join(data, BLOCK).select("query_id", "vec_id")
+    assert met.count() == met.distinct().count() == 400 * 400
+
+
 def test_far_cells_are_not_sent():
     pivots = np.array([[100.0, 0.0], [-100.0, 0.0]])
     assert needed_cells(pivots, [(0, 50, 1.0), (1, 50, 1.0)], [(0, 1.0, 101.0)], 10) == [(0, 0)]
