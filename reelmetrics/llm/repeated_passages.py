@@ -7,7 +7,9 @@ anchors that occur more than once is sorted, to the right and, reversed, to the
 left. From both orders follows how far each repeats elsewhere.
 
 Sorting is deep-shallow: multikey quicksort up to a small depth, then blind
-tries for groups of strings with a long common prefix.
+tries for groups of strings with a long common prefix. What stands around a very
+frequent anchor is first told apart by parts that runs must share, until each
+group is small enough to sort in one task.
 """
 
 from __future__ import annotations
@@ -124,8 +126,8 @@ def deep_shallow(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(order, np.int64), np.array(common, np.int64)
 
 
-def repeats(rows: pa.Table, length: int, gram: int) -> pa.Table:
-    """How far repeated runs reach before and after each anchor.
+def repeats(rows: pa.Table, length: int, least: int, most: int) -> pa.Table:
+    """How far repeated runs that begin ``least`` to ``most`` bytes before each anchor reach before and after it.
 
     A run that begins ``a`` bytes before its anchor repeats where another anchor
     has the same ``a`` bytes to its left and ``length - a`` to its right. Such
@@ -138,7 +140,7 @@ def repeats(rows: pa.Table, length: int, gram: int) -> pa.Table:
     left_size, right_size, many = np.array([len(x) for x in lefts]), np.array([len(x) for x in rights]), np.array(copies) > 1
     before, after = np.full(size, -1), np.full(size, -1)
     same_left, same_right = np.empty(size, np.int64), np.empty(size, np.int64)
-    for a in range(length - gram + 1):
+    for a in range(least, most + 1):
         same_left[by_left] = np.cumsum(left_common < a)
         same_right[by_right] = np.cumsum(right_common < length - a)
         _, group, count = np.unique(same_left * (size + 1) + same_right, return_inverse=True, return_counts=True)
@@ -150,6 +152,39 @@ def repeats(rows: pa.Table, length: int, gram: int) -> pa.Table:
     return out.filter(pa.array(before >= 0))
 
 
+def frequent_repeats(sides: DataFrame, length: int, gram: int, part_rows: int) -> DataFrame:
+    """The same as ``repeats`` for grams with more surroundings than one task should sort.
+
+    Runs that begin ``least`` to ``most`` bytes before their anchor all hold the
+    ``least`` bytes before it and the ``length - most`` from there. Only rows that
+    share these are compared. Where they are still too many, the range is halved;
+    in a range of one value, sharing them is a repeated run.
+    """
+    kind = "gram long, around binary, before long, after long"
+    # Surroundings that occur twice as a whole repeat in every run that fits in.
+    out = [sides.where("n > 1").where(F.length("left") + F.length("right") >= length).select(
+        "gram", "around", F.length("left").cast("long").alias("before"), F.length("right").cast("long").alias("after"))]
+    todo = sides.withColumns({"least": F.lit(0), "most": F.lit(length - gram)})
+    while not todo.isEmpty():
+        halves = F.expr("inline(array(struct(least, shiftright(least + most, 1) AS most), struct(shiftright(least + most, 1) + 1 AS least, most)))")
+        halved = todo.select("gram", "around", "n", "left", "right", halves).where("least <= most").where(
+            (F.length("left") >= F.col("least")) & (F.length("right") >= length - F.col("most")))
+        shared = F.concat(F.expr("substring(left, length(left) - least + 1, least)"), F.expr(f"substring(right, 1, {length} - most)"))
+        halved = halved.withColumn("shared", F.unhex(F.sha2(shared, 256)))
+        keys = ["least", "most", "shared"]
+        level = stored(halved.join(halved.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1"), keys), "repeats_halves")
+        out.append(level.where("least = most").select("gram", "around", F.col("least").cast("long").alias("before"), (length - F.col("least")).cast("long").alias("after")))
+        small = level.where("least < most").where(F.col("rows") <= part_rows)
+        parts = max(1, -(-small.count() // part_rows))
+        out.append(small.groupBy("least", "most", F.pmod(F.xxhash64("shared"), F.lit(parts))).applyInArrow(
+            lambda key, rows: repeats(rows, length, key[0].as_py(), key[1].as_py()), kind))
+        todo = level.where("least < most").where(F.col("rows") > part_rows)
+    found = out[0]
+    for more in out[1:]:
+        found = found.unionByName(more)
+    return found.groupBy("gram", "around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+
 def cut(text: bytes, spans: list[dict]) -> tuple[list[bytes], int]:
     """The pieces of the text outside the spans, and the number of separate runs removed."""
     kept, end, runs = [], 0, 0
@@ -197,9 +232,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, part
     same = lambda a, b: (F.col(f"{a}.row.version") == F.col(f"{b}.row.version")) & F.col(f"{a}.row.doc_id").eqNullSafe(F.col(f"{b}.row.doc_id"))
     sides = texts.alias("t").join(places.alias("p"), same("t", "p")).select("text", "places").mapInArrow(
         fetch, "gram long, around binary, n long, left binary, right binary")
-    sorted_ = sides.groupBy(F.pmod(F.xxhash64("gram"), F.lit(parts))).applyInArrow(
-        lambda rows: repeats(rows, length, gram), "gram long, around binary, before long, after long")
+    frequent = each.where(F.col("kinds") > part_rows).select("gram").distinct()
+    any_frequent = not frequent.isEmpty()
+    if any_frequent:
+        sides = stored(sides, "repeats_sides")
+    usual = sides.join(frequent, "gram", "left_anti") if any_frequent else sides
+    sorted_ = usual.groupBy(F.pmod(F.xxhash64("gram"), F.lit(parts))).applyInArrow(
+        lambda rows: repeats(rows, length, 0, length - gram), "gram long, around binary, before long, after long")
     covered = whole.unionByName(sorted_)
+    if any_frequent:
+        covered = covered.unionByName(frequent_repeats(sides.join(frequent, "gram", "left_semi"), length, gram, part_rows))
     spans = found.join(covered, ["gram", "around"]).groupBy("row").agg(F.collect_set(
         F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop"))).alias("spans"))
 

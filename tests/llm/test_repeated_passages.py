@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from reelmetrics.llm.repeated_passages import deep_shallow, remove_repeats, without_repeats
+from reelmetrics.llm.repeated_passages import deep_shallow, frequent_repeats, remove_repeats, repeats, without_repeats
 
 
 def brute(texts, length):
@@ -22,17 +23,30 @@ def brute(texts, length):
     return out
 
 
-@pytest.mark.parametrize("letters,length,gram", [("ab", 12, 4), ("abcdé", 9, 5), ("ab\0", 20, 12)])
-def test_equals_a_count_of_all_runs(corpus, letters, length, gram):
+@pytest.mark.parametrize("letters,length,gram,part_rows", [("ab", 12, 4, 60), ("abcdé", 9, 5, 60), ("ab\0", 20, 12, 60), ("ab", 12, 4, 5)])
+def test_equals_a_count_of_all_runs(corpus, letters, length, gram, part_rows):
     rng = random.Random(length)
     make = lambda n: "".join(rng.choice(letters) for _ in range(n))
     shared = [make(rng.randrange(5, 60)) for _ in range(6)]
     texts = [None, "", make(3), "a" * 300, "ab" * 90, shared[0], shared[0]]
     texts += [make(rng.randrange(30)) + rng.choice(shared) + make(rng.randrange(30)) + rng.choice(shared) for _ in range(40)]
-    out = {r["all"].doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in remove_repeats(corpus(list(enumerate(texts))), length, gram, part_rows=60).collect()}
+    out = {r["all"].doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in remove_repeats(corpus(list(enumerate(texts))), length, gram, part_rows).collect()}
     assert [out[i] for i in range(len(texts))] == brute(texts, length)
 
 
+def test_frequent_gram_in_small_groups_equals_one_sort(spark):
+    """One gram, "xyz", with many surroundings, of which no more than four may be sorted together."""
+    rng = random.Random(5)
+    make = lambda n: bytes(rng.choice(b"ab") for _ in range(n))
+    around = {(make(rng.randrange(8)), b"xyz" + make(rng.randrange(8))) for _ in range(150)}
+    rows = [(1, b"%d" % i, 1 + (i % 40 == 0), left, right) for i, (left, right) in enumerate(sorted(around))]
+    names = ["gram", "around", "n", "left", "right"]
+    whole = repeats(pa.table(dict(zip(names, map(list, zip(*rows))))), 10, 0, 7).to_pylist()
+    split = frequent_repeats(spark.createDataFrame(rows, "gram long, around binary, n long, left binary, right binary"), 10, 3, 4).collect()
+    assert 10 < len(whole) < len(rows)
+    assert sorted((bytes(r.around), r.before, r.after) for r in split) == sorted((r["around"], r["before"], r["after"]) for r in whole)
+
+
 def test_order_equals_sorting():
     rng = random.Random(1)
     strings = [bytes(rng.choice(b"\0ab") for _ in range(rng.randrange(40))) for _ in range(3000)] + [b"x" * 30 + bytes([i % 7]) for i in range(50)]
