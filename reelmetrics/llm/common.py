@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmetrics.sources.snapshots import job_folder
 
@@ -40,6 +41,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def attach(rows: DataFrame, values: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """Join ``values`` to ``rows`` on ``key`` without sending the rows of a frequent key to one task.
+
+    ``values`` has one row per key, with n, the key's number of rows. Keys with
+    over 1/``most`` of all rows, fewer than ``most`` of them, are broadcast;
+    only the others' rows are shuffled. NULL is a key like any other. Rows
+    without a value are left out.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") * most > total
+    few, same = F.broadcast(values.where(often).withColumnRenamed(key, "_key")), F.col(key).eqNullSafe(F.col("_key"))
+    others = values.where(~often).withColumnRenamed(key, "_key")
+    hot = rows.join(few, same).drop("_key")
+    return hot.unionByName(rows.join(few, same, "left_anti").join(others, same).drop("_key"))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
