@@ -149,23 +149,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, categories, sample))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         used, chain = model.value
         place = np.full(1 << BITS, -1, np.int32)
         place[used] = np.arange(len(used))
-        for batch in batches:
-            out = np.zeros((batch.num_rows, len(categories)))
-            for first, found, offsets in features(batch.column("text")):
+        for texts in batches:
+            out = np.zeros((len(texts), len(categories)))
+            for first, found, offsets in features(texts):
                 size = len(offsets) - 1
                 at = place[found]
                 text, at = np.repeat(np.arange(size), np.diff(offsets))[at >= 0], at[at >= 0]
                 for k, linear in enumerate(chain):
                     rows = slice(first, first + size)
                     out[rows, k] = linear.predict(np.bincount(text, linear.words[at], size), out[rows, :k])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(list(out), pa.list_(pa.float64()))], names=["row", "probabilities"])
+            yield pa.array(list(out), pa.list_(pa.float64()))
 
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, probabilities array<double>")
+    # Only the text goes to Python; all columns wait in the JVM.
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), score("text").alias("probabilities"))
 
 
 def chain_labels(labels: DataFrame) -> DataFrame:
