@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), sha
     without words are never taken. Reruns agree; repeated rows share out what
     they get together. An empty table gives an empty result.
     """
-    prior = F.coalesce(F.col("prior").cast("double"), F.lit(1.0)) if "prior" in docs.columns else F.lit(1.0)
+    prior = F.coalesce(F.col("prior").try_cast("double"), F.lit(1.0)) if "prior" in docs.columns else F.lit(1.0)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", "source", size.alias("size"), prior.alias("prior")), "source_mix_sizes")
     cells = stored(sized.groupBy("source", "prior").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "source_mix_totals")
@@ -124,10 +124,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, with all their columns and the number of copies.
 
+    The number replaces a column ``copies`` that the documents may have.
     Rows alike in doc_id, source and size get the largest number among them.
     """
     keys = ["doc_id", "source", "size"]
     taken = mix_sources(docs).where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies")).alias("t")
     size = F.regexp_count("d.text", F.lit(r"[^\x20\x09-\x0D]+"))
     same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source")) & (size == F.col("t.size"))
-    return docs.alias("d").join(taken, same).select("d.*", "t.copies")
+    return docs.drop("copies").alias("d").join(taken, same).select("d.*", "t.copies")
