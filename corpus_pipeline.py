@@ -49,7 +49,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+    """Apply all stages to the documents of a folder of tables.
+
+    Texts without words pass until the mix, which takes none of them. Of
+    repeated rows one stays. All columns stay, whatever their names; the mix
+    adds ``copies``. An empty table gives an empty mix.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus_{name}")
