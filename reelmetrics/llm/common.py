@@ -41,16 +41,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def attach(rows: DataFrame, values: DataFrame, key: str, most: int = 1000) -> DataFrame:
+def attach(rows: DataFrame, values: DataFrame, key: str, most: int = 1000, size: str = "n") -> DataFrame:
     """Join ``values`` to ``rows`` on ``key`` without sending the rows of a frequent key to one task.
 
-    ``values`` has one row per key, with n, the key's number of rows. Keys with
+    ``values`` has one row per key, with its number of rows in column ``size``. Keys with
     over 1/``most`` of all rows, fewer than ``most`` of them, are broadcast;
     only the others' rows are shuffled. NULL is a key like any other. Rows
     without a value are left out.
     """
-    total = values.agg(F.sum("n")).first()[0] or 0
-    often = F.col("n") * most > total
+    total = values.agg(F.sum(size)).first()[0] or 0
+    often = F.col(size) * most > total
     few, same = F.broadcast(values.where(often).withColumnRenamed(key, "_key")), F.col(key).eqNullSafe(F.col("_key"))
     others = values.where(~often).withColumnRenamed(key, "_key")
     hot = rows.join(few, same).drop("_key")

@@ -19,10 +19,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmetrics.llm.common import Rolling, stored, table
+from reelmetrics.llm.common import Rolling, attach, stored, table
 
 LENGTH, GRAM = 400, 128
 SHALLOW = 16
@@ -170,9 +170,9 @@ def frequent_repeats(sides: DataFrame, length: int, gram: int, part_rows: int) -
         halved = todo.select("gram", "around", "n", "left", "right", halves).where("least <= most").where(
             (F.length("left") >= F.col("least")) & (F.length("right") >= length - F.col("most")))
         shared = F.concat(F.expr("substring(left, length(left) - least + 1, least)"), F.expr(f"substring(right, 1, {length} - most)"))
-        halved = halved.withColumn("shared", F.unhex(F.sha2(shared, 256)))
-        keys = ["least", "most", "shared"]
-        level = stored(halved.join(halved.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1"), keys), "repeats_halves")
+        halved = halved.withColumn("shared", F.struct("least", "most", F.unhex(F.sha2(shared, 256)).alias("bytes")))
+        sizes = stored(halved.groupBy("shared").agg(F.count("*").alias("rows")).where("rows > 1"), "repeats_shared")
+        level = stored(attach(halved, sizes, "shared", size="rows"), "repeats_halves")
         out.append(level.where("least = most").select("gram", "around", F.col("least").cast("long").alias("before"), (length - F.col("least")).cast("long").alias("after")))
         small = level.where("least < most").where(F.col("rows") <= part_rows)
         parts = max(1, -(-small.count() // part_rows))
@@ -185,6 +185,15 @@ def frequent_repeats(sides: DataFrame, length: int, gram: int, part_rows: int) -
     return found.groupBy("gram", "around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Overlapping and touching spans (row, start, stop) of a text as one; so their list is at most as long as the text."""
+    order = Window.partitionBy("row").orderBy("start", "stop")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long")).withColumn("run", F.sum("opens").over(order))
+    runs = runs.groupBy("row", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return runs.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+
 def cut(text: bytes, spans: list[dict]) -> tuple[list[bytes], int]:
     """The pieces of the text outside the spans, and the number of separate runs removed."""
     kept, end, runs = [], 0, 0
@@ -242,8 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, part
     covered = whole.unionByName(sorted_)
     if any_frequent:
         covered = covered.unionByName(frequent_repeats(sides.join(frequent, "gram", "left_semi"), length, gram, part_rows))
-    spans = found.join(covered, ["gram", "around"]).groupBy("row").agg(F.collect_set(
-        F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop"))).alias("spans"))
+    spans = joined_spans(found.join(covered, ["gram", "around"]).select(
+        "row", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop")))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,9 +271,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, part
 
 
 def kept_text(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of all documents, as sizes and a digest."""
+    """What is left of all documents, as sizes and a digest; has_repeats marks those that lose text."""
     left = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
-    return left.select("all.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("all.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       (F.col("n_spans") > 0).alias("has_repeats"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
