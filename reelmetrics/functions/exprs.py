@@ -78,8 +78,6 @@ def money(c: Column | str, precision: int = 18) -> Column:
     return _col(c).cast(f"decimal({precision},2)")
 
 
-
-
 def _naive_utc(value: dt.datetime) -> dt.datetime:
     if value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -109,6 +107,14 @@ def utc_literal(value) -> Column:
     return F.lit(text + "Z").cast("timestamp")
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970, untouched by any time zone."""
+    t = _col(ts)
+    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (day * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def ntz_as_utc(c: Column | str) -> Column:
     """Read a wall-clock timestamp as UTC time, whatever the session time zone."""
     return F.concat(_col(c).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmetrics.functions.exprs import ntz_as_utc, utc_literal
-from reelmetrics.functions.ranking import positions
+from reelmetrics.functions.ranking import positions, unused_ids
+from reelmetrics.operators import people
 from reelmetrics.plans import changes as feed
 from reelmetrics.sources import snapshots
 from reelmetrics.sources.schema import FILM_DEFAULTS, MODELS
@@ -258,13 +259,13 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, key: str, as_of=None) -
     # One incoming row per key: the largest row by value columns.
     keyed = incoming.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(F.lit(0), *given)).alias("_v"))
     keyed = keyed.select(key, *[F.col(f"_v.{c}").alias(c) for c in given])
-    top = current.agg(F.max(key)).scalar()
+    top = current.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     fresh = incoming.where(F.col(key).isNull()).select(*[
         F.col(c) if c in given else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in value_cols])
     if value_cols:
         numbered = positions(fresh, [F.col(c).asc_nulls_first() for c in value_cols])
-        fresh = numbered.withColumn(key, (F.coalesce(top, F.lit(0)) + F.col("_pos")).cast(current.schema[key].dataType)) \
-            .drop("_pid", "_mid", "_pos", "_n")
+        ids = unused_ids(fresh.count(), incoming.select(key), top).select(F.col("place").alias("_pos"), F.col("id").alias("_free"))
+        fresh = numbered.join(ids, "_pos").withColumn(key, F.col("_free").cast(current.schema[key].dataType)).select(key, *value_cols)
     old = current.select(key, *[F.col(c).alias(f"_old_{c}") for c in value_cols],
                          F.col("last_update").alias("_old_lu"), F.lit(True).alias("_stored"))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in given], F.lit(True))
@@ -290,14 +291,22 @@ def latest_lines(batch: DataFrame) -> DataFrame:
     return last.select("customer_id", *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
-def merge_renter_batch(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 1, 1, 6, 0)) -> DataFrame:
+def merge_renter_batch(source: Tables | SparkSession, folder: str | None = None, output: str | None = None,
+                       as_of: dt.datetime = dt.datetime(2026, 1, 1, 6, 0)) -> DataFrame:
     """The renter table after the rows that the stores sent in (table renter_batch).
 
-    Of several lines for a customer the last one entered counts. Lines for an
-    id that is not in the table add a customer with that id.
+    Of several lines for a customer the last one entered counts. People who
+    register anew are added once, unless they are customers already; these keep
+    their stored data. Lines for an id that is not in the table change nothing
+    and are written to the table ``unknown_lines`` under ``output``.
     """
-    batch = spark.read.parquet(f"{folder.rstrip('/')}/renter_batch.parquet")
-    return upsert_renters(Tables(spark, folder).table("renter"), latest_lines(batch), as_of=as_of)
+    t = as_tables(source, folder)
+    renters, lines = t.table("renter"), t.renter_lines.where("customer_id IS NOT NULL")
+    root = output or snapshots.job_folder(t.spark, "renter_merge")
+    lines.join(renters, "customer_id", "left_anti").write.parquet(snapshots.table_path(root, "unknown_lines"))
+    last = latest_lines(lines.join(renters.select("customer_id"), "customer_id", "left_semi"))
+    merged = upsert_renters(renters, last, as_of=as_of)
+    return merged.unionByName(people.new_people(t, people.registered_people(t), as_of))
 
 
 # The one reference that is cleared instead of blocking a delete: a deleted

@@ -256,6 +256,19 @@ MODELS: dict[str, TableModel] = {
 
 TABLE_NAMES = tuple(MODELS)
 
+# Customer rows that the stores sent in after the extract, to be merged into renter.
+RENTER_BATCH = TableModel(
+    "renter_batch",
+    (
+        Column("line_id", LONG),
+        Column("customer_id", LONG, True),
+        *(c for c in MODELS["renter"].columns if c.name not in ("customer_id", "last_update")),
+        Column("entered_at", TS),
+    ),
+    primary_key=("line_id",),
+    defaults=RENTER_DEFAULTS,
+)
+
 # Tables whose size is fixed by the business (a chain's stores, staff and
 # genres), so broadcasting them is safe at any data volume.
 FIXED_TABLES = ("store", "staff", "category")

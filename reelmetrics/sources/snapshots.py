@@ -57,6 +57,47 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+class Versions:
+    """Versions of one table, written in this run; old ones can be deleted.
+
+    Only what this object wrote is ever deleted. Versions of earlier runs in
+    the same folder stay, as others may read them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.written = spark, root, []
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write the next version, or the given one, and return its number."""
+        if version is None:
+            newest = self.newest()
+            version = 0 if newest is None else newest + 1
+        write_version(df, self.root, version)
+        self.written = sorted({*self.written, version})
+        return version
+
+    def newest(self) -> int | None:
+        return latest_version(self.spark, self.root)
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(version_path(self.root, version))
+
+    def expire(self, keep: int = 2) -> list[int]:
+        """Delete all but the ``keep`` newest versions; returns those deleted. The newest is never deleted.
+
+        A version's marker goes first, so that a stop in between leaves no
+        version that looks complete.
+        """
+        newest = committed_versions(self.spark, self.root)[-max(keep, 1):]
+        old = [v for v in self.written if v not in newest]
+        for version in old:
+            for path in (f"{version_path(self.root, version)}/_SUCCESS", version_path(self.root, version)):
+                fs, hpath = _fs(self.spark, path)
+                fs.delete(hpath, True)
+            self.written.remove(version)
+        return old
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.sources.schema import FIXED_TABLES, MODELS
+from reelmetrics.sources.schema import FIXED_TABLES, MODELS, RENTER_BATCH
 
 # Largest stored size of a fixed-size table that is broadcast by hint.  The
 # hint only applies to the columns a job selects, so this is conservative.
@@ -37,7 +37,7 @@ class Tables:
         and missing tables are empty.
         """
         t = cls(spark, "memory:")
-        for name, model in MODELS.items():
+        for name, model in {**MODELS, RENTER_BATCH.name: RENTER_BATCH}.items():
             df = frames.get(name)
             if df is None:
                 df = spark.createDataFrame([], model.schema)
@@ -96,6 +96,14 @@ class Tables:
             self._cache["_rentals"] = self.table("rental").dropDuplicates(["rental_id"])
         return self._cache["_rentals"]
 
+    @property
+    def renter_lines(self) -> DataFrame:
+        """Distinct customer rows sent in by the stores (table renter_batch)."""
+        name = RENTER_BATCH.name
+        if name not in self._cache:
+            self._cache[name] = self.spark.read.schema(RENTER_BATCH.schema).parquet(self.path(name))
+        return self._cache[name].dropDuplicates(["line_id"])
+
     @property
     def payments(self) -> DataFrame:
         if "_payments" not in self._cache:

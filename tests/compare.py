@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from reelmetrics.sources.schema import MODELS
+from reelmetrics.sources.schema import MODELS, RENTER_BATCH
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in MODELS:
+    for name in (*MODELS, RENTER_BATCH.name):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
