@@ -7,8 +7,8 @@ to completion over the data available.
 
 from __future__ import annotations
 
-from reelmetrics.operators import (approx, catalog, customers, dashboard, insights, integrity, maintenance, rentals,
-                                  revenue, rfm, routines, search, stores, views)
+from reelmetrics.operators import (approx, catalog, customers, dashboard, forecast, insights, integrity, maintenance, people,
+                                  recommend, rental_facts, rentals, revenue, rfm, routines, search, stock_times, stores, views)
 from reelmetrics.streaming import jobs as streams
 
 ANALYSES = {
@@ -88,6 +88,12 @@ ANALYSES = {
     "replacement_cost_exposure": insights.replacement_cost_exposure,
     "film_payback": insights.film_payback,
     "staff_late_returns": insights.staff_late_returns,
+    "store_demand_without_stock": stores.store_demand_without_stock,
+    "film_stockouts": stock_times.film_stockouts,
+    "return_time_curves": stock_times.return_time_curves,
+    "forecast_store_rentals": forecast.forecast_store_rentals,
+    "recommend_films": recommend.recommend_films,
+    "customer_households": people.customer_households,
 }
 
 MAINTENANCE = {
@@ -98,6 +104,10 @@ MAINTENANCE = {
     "cascade_film_rekeys": maintenance.cascade_film_rekeys,
     "apply_film_deletes": maintenance.apply_film_deletes,
     "purge_invalid_rentals": maintenance.purge_invalid_rentals,
+    "upsert_renters": maintenance.merge_renter_batch,
+    "renter_history": people.renter_history,
+    "match_registrations": people.match_registrations,
+    "rental_facts": rental_facts.rental_facts,
 }
 
 STREAMS = {

@@ -21,6 +21,7 @@ from reelmetrics.functions.exprs import money, month_key, ratio
 from reelmetrics.operators.maintenance import film_text
 from reelmetrics.plans import changes as feed
 from reelmetrics.sources import snapshots
+from reelmetrics.sources.deltas import DeltaTable
 from reelmetrics.sources.schema import MODELS
 from reelmetrics.sources.tables import Tables, as_tables
 
@@ -111,34 +112,27 @@ def film_text_sync_stream(source: Tables | SparkSession, folder: str | None = No
 
 
 def rental_stream_upsert(source: Tables | SparkSession, folder: str | None = None, output: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, merge_after: int = 50) -> DataFrame:
     """Merge rentals read as a stream into a table keyed by rental_id.
 
-    Each batch keeps one row per rental_id, replaces the target rows of the
-    ids it carries and adds the new ones, then writes the merged table as a
-    new version.  Re-delivered rows replace identical rows, so batch limits,
-    arrival order and restarts do not change the final table.
+    Each batch is stored on its own, with one row per rental_id, and the newest
+    batch with a rental_id counts. So a batch writes no more than it brings.
+    Every ``merge_after`` batches the stored pieces are merged, to keep reading
+    fast. Re-delivered rows replace identical rows, so batch limits, arrival
+    order and restarts do not change the final table.
     """
     t = as_tables(source, folder)
     spark = t.spark
     out = output or snapshots.job_folder(spark, "rental_upsert")
-    root = f"{out}/table"
-    schema = MODELS["rental"].schema
+    table = DeltaTable(spark, f"{out}/table", MODELS["rental"].schema, "rental_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        arriving = batch.dropDuplicates(["rental_id"])
-        prev_v = _previous(spark, root, version)
-        if prev_v is None:
-            merged = arriving
-        else:
-            prev = spark.read.schema(schema).parquet(snapshots.version_path(root, prev_v))
-            merged = prev.join(arriving.select("rental_id"), "rental_id", "left_anti").unionByName(arriving)
-        snapshots.write_version(merged, root, version)
+        table.add(batch.dropDuplicates(["rental_id"]), batch_id)
+        if table.unmerged() > merge_after:
+            table.merge()
 
     _run(read_stream(spark, t.folder, "rental", files_per_batch), out, handle)
-    final = _latest(spark, root)
-    return final if final is not None else spark.createDataFrame([], schema)
+    return table.read()
 
 
 def _aggregate_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
