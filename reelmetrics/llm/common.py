@@ -105,23 +105,24 @@ class Block:
         return np.searchsorted(self.text, np.arange(self.size + 1))
 
 
-def blocks(texts: pa.Array, separators: np.ndarray, limit: int = 1 << 21) -> Iterator[Block]:
+def blocks(texts: pa.Array, separators: np.ndarray, limit: int = 1 << 19) -> Iterator[Block]:
     """Cut a column of texts into blocks of about ``limit`` bytes; NULL is an empty text.
 
     A longer text is a block of its own, so memory follows the longest text.
     """
-    rows = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, values = texts.buffers()
+    edges = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64) if len(texts) else np.zeros(1, np.int64)
+    values = np.frombuffer(values or b"", np.uint8)
     first = 0
-    while first < len(rows):
-        last, total = first, 0
-        while last < len(rows) and (last == first or total + len(rows[last]) <= limit):
-            total += len(rows[last]) + 1
-            last += 1
-        data = _LOWER[np.frombuffer(b"\n".join(rows[first:last]) + b"\n", np.uint8)]
-        edges = np.flatnonzero(np.diff(np.concatenate(([True], separators[data])).astype(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
-        begins = np.cumsum([0, *(len(x) + 1 for x in rows[first:last])])
-        yield Block(first, last - first, data, starts, ends, np.searchsorted(begins, starts, "right") - 1, Rolling(data).ranges(starts, ends))
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + limit, "right")) - 1)
+        ends = edges[first + 1 : last + 1] - edges[first]
+        data = _LOWER[np.insert(values[edges[first] : edges[last]], ends, 0x0A)]
+        turns = np.flatnonzero(np.diff(np.concatenate(([True], separators[data])).astype(np.int8)))
+        starts, stops = turns[::2], turns[1::2]
+        begins = np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
+        yield Block(first, last - first, data, starts, stops, np.searchsorted(begins, starts, "right") - 1, Rolling(data).ranges(starts, stops))
         first = last
 
 
