@@ -33,6 +33,12 @@ def test_scan_reads_only_needed_columns(spark, folder_small):
     assert "ReadSchema: struct<payment_id:bigint,amount:decimal(5,2),payment_date:timestamp_ntz>" in plan
 
 
+def test_the_dashboard_scans_each_table_once(spark, folder_small):
+    plan = _explain(ANALYSES["kpi_dashboard"](Tables(spark, folder_small)))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:")]
+    assert len(scans) == len(set(scans)) == 7
+
+
 def test_filters_reach_the_parquet_scan(spark, folder_small):
     plan = _explain(routines.rewards_report(Tables(spark, folder_small)))
     assert "PushedFilters: [IsNotNull(payment_date), GreaterThanOrEqual(payment_date" in plan
