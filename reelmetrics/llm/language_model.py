@@ -9,14 +9,17 @@ Every pair of neighbouring words is counted. Texts are first coded by the
 ``frequent`` most frequent tokens, whose counts every task can hold. Pairs of two
 very common words are counted in a small matrix, as they occur everywhere. Other
 pairs of coded words are dealt by pair over many tasks, which count them and
-score them for each text. Pairs with a rarer word are rows of a table, joined to
-the words' counts. Which way a pair goes changes nothing in the result.
+score them for each text. Pairs with a rarer word carry a 63-bit hash of it and
+are dealt by that word. As every place where a word stands is in one pair as its
+word, and in one as its context, the task that gets them counts the word too.
+Which way a pair goes changes nothing in the result.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,8 @@ UNSEEN, KEPT, HELD = 0, 1, 2
 #: Probabilities are told apart by this many steps for each factor of two while weights are learned.
 STEPS = 4
 _PAIR_BITS = 36
-#: A pair of words in a text, with the frequency of each if it is a frequent token, and of the pair in the text.
-_OTHERS = ("before", "now", "before_n", "before_held", "now_n", "now_held", "times")
+#: Packed columns of a pair with a rarer word; such words are negative, frequent ones are codes.
+_PAIR = ("id", "use", "before", "now", "now_n", "now_held")
 _DEALT = "part long, first long, keys binary, texts binary, uses binary, times binary"
 
 
@@ -43,6 +46,31 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [w for w in (text or b"").translate(_LOWER).split(b" ") if w] + [END]
 
 
+def rare_key(word: bytes) -> int:
+    """A negative number that stands for a word without a code."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little") % (1 << 63) - (1 << 63)
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Columns of whole numbers as bytes that compress well: bytes of equal weight side by side, the first column as steps."""
+    columns = np.ascontiguousarray(np.concatenate((np.diff(columns[:1], prepend=columns.dtype.type(0)), columns[1:])))
+    return columns.view(np.uint8).reshape(*columns.shape, columns.itemsize).transpose(0, 2, 1).tobytes()
+
+
+def unpack(packed: bytes, columns: int, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(columns, np.dtype(kind).itemsize, -1)
+    out = planes.transpose(0, 2, 1).copy().view(kind)[..., 0]
+    out[0] = np.cumsum(out[0], dtype=kind)
+    return out
+
+
+def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with the positions of its rows, in their order."""
+    order = np.argsort(parts, kind="stable")
+    found, starts = np.unique(parts[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]))
+
+
 def count_tokens(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Frequency of each token in kept and held-back texts, summed up while about ``most`` fit in memory."""
     seen: dict[int, Counter[bytes]] = {KEPT: Counter(), HELD: Counter()}
@@ -63,29 +91,20 @@ def count_tokens(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iter
 
 
 def encode(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
-    """Texts as codes of the frequent tokens, with sums over these, and the pairs that hold another token."""
-    index, counts, held = known.value
-    logs = np.log10(counts + 1.0)
-
-    def of(word: bytes) -> tuple[int | None, int | None]:
-        at = index.get(word)
-        return (None, None) if at is None else (int(counts[at]), int(held[at]))
-
-    kinds = pa.list_(pa.struct([(c, pa.binary() if c in ("before", "now") else pa.int64()) for c in _OTHERS]))
+    """Texts as codes of the frequent tokens, with sums over these, and keys of the other tokens in their order."""
+    index, logs = known.value
     for batch in batches:
         rows = []
         for text in batch.column("text").cast(pa.binary()):
             words = tokens(text.as_py())
             codes = np.array([index.get(w, len(index)) for w in words], np.int32)
+            rare = np.flatnonzero(codes == len(index)).tolist()
             found = codes[codes < len(index)]
-            rare = codes == len(index)
-            # The end, the last token, is also the context of the first.
-            others = Counter((words[k - 1], words[k]) for k in np.flatnonzero(rare | np.roll(rare, 1)).tolist())
-            rows.append((len(words), len(found), logs[found].sum(), codes.tobytes(), [dict(zip(_OTHERS, (*p, *of(p[0]), *of(p[1]), n))) for p, n in others.items()]))
+            rows.append((len(words), len(found), logs[found].sum(), codes.tobytes(), np.array([rare_key(words[k]) for k in rare], np.int64).tobytes()))
         columns = list(zip(*rows)) or [()] * 5
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), kinds]
+        types = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary()]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "doc_id", "use")), *(pa.array(c, t) for c, t in zip(columns, types))],
-                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "codes", "rest"])
+                                         names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "codes", "rare"])
 
 
 def neighbours(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -128,13 +147,10 @@ def deal(batches: Iterator[pa.RecordBatch], size: int, common: int, parts: int,
         label = owner[at] if by_text else use[owner[at]]
         both, times = np.unique(label << _PAIR_BITS | (before[at] * size + now[at]), return_counts=True)
         label, pairs = both >> _PAIR_BITS, both & ((1 << _PAIR_BITS) - 1)
-        order = np.argsort(pairs % parts, kind="stable")
-        label, pairs, times = label[order], pairs[order], times[order].astype(np.uint32)
-        edges = np.searchsorted(pairs % parts, np.arange(parts + 1))
-        keys = (pairs // parts).astype(np.uint32)
-        low = (ids[label] - ids[0] if by_text else np.zeros(0)).astype(np.int64)
-        low, uses = low.astype(np.int32), (use[label] if by_text else label).astype(np.uint8)
-        rows = [(p, ids[0], *(x[edges[p] : edges[p + 1]].tobytes() for x in (keys, low, uses, times))) for p in np.flatnonzero(np.diff(edges)).tolist()]
+        keys, times = (pairs // parts).astype(np.uint32), times.astype(np.uint32)
+        low = (ids[label] - ids[0] if by_text else np.zeros(len(label))).astype(np.int32)
+        uses = (use[label] if by_text else label).astype(np.uint8)
+        rows = [(p, ids[0], keys[x].tobytes(), pack(low[None, x]), uses[x].tobytes(), times[x].tobytes()) for p, x in by_part(pairs % parts)]
         if rows:
             types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "first", "keys", "texts", "uses", "times"])
@@ -193,21 +209,26 @@ def score_part(rows: pa.Table, parts: int, model) -> pa.Table:
     pairs, at, uses, times = gather(rows, parts)
     before, now = np.divmod(pairs, len(counts))
     logs = log_probability(counts[before], counts[now], np.bincount(at, times * (uses != UNSEEN), len(pairs)), *rest)
-    ids = np.concatenate([np.frombuffer(x, np.int32) + np.int64(first) for x, first in zip(rows["texts"].to_pylist(), rows["first"].to_pylist())])
+    ids = np.concatenate([unpack(x, 1, np.int32)[0] + np.int64(first) for x, first in zip(rows["texts"].to_pylist(), rows["first"].to_pylist())])
+    return text_sums(ids, (logs[at] * times)[None], parts)
+
+
+def text_sums(ids: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """Sums of each column of ``values`` by text, packed by slots of the texts' ids."""
     ids, owner = np.unique(ids, return_inverse=True)
-    sums = np.bincount(owner, logs[at] * times, len(ids))
-    slots = ids % parts
-    found = np.unique(slots)
-    return pa.table({"slot": found, "ids": pa.array([ids[slots == s].tobytes() for s in found], pa.binary()),
-                     "sums": pa.array([sums[slots == s].tobytes() for s in found], pa.binary())})
+    sums = np.stack([np.bincount(owner, v, len(ids)) for v in values])
+    rows = [(slot, ids[x].tobytes(), sums[:, x].tobytes()) for slot, x in by_part(ids % parts)]
+    types = [pa.int64(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 3, types)], names=["slot", "ids", "sums"])
 
 
-def add_parts(rows: pa.Table) -> pa.Table:
+def add_parts(rows: pa.Table, names: tuple[str, ...]) -> pa.Table:
     """Add up what the parts found for the texts of one slot."""
-    ids, sums = (np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()]) for name, kind in (("ids", np.int64), ("sums", np.float64)))
-    order = np.lexsort((sums, ids))  # one order of addition, so that reruns agree
+    ids = np.concatenate([np.frombuffer(x, np.int64) for x in rows["ids"].to_pylist()])
+    sums = np.concatenate([np.frombuffer(x).reshape(len(names), -1) for x in rows["sums"].to_pylist()], axis=1)
+    order = np.lexsort((*sums, ids))  # one order of addition, so that reruns agree
     ids, at = np.unique(ids[order], return_inverse=True)
-    return pa.table({"id": ids, "others": np.bincount(at, sums[order], len(ids))})
+    return pa.table({"id": ids} | {name: np.bincount(at, x[order], len(ids)) for name, x in zip(names, sums)})
 
 
 def score_common(batches: Iterator[pa.RecordBatch], common: int, logs) -> Iterator[pa.RecordBatch]:
@@ -219,30 +240,68 @@ def score_common(batches: Iterator[pa.RecordBatch], common: int, logs) -> Iterat
                                          names=["id", "doc_id", "use", "n_tokens", "n_frequent", "logs", "model"])
 
 
-def with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Fill in how often the words of each pair occur in training, where the pair doesn't say so yet."""
-    for word in ("before", "now"):
-        n, held = f"{word}_n", f"{word}_held"
-        # A frequent word needs no row of ``counts``; a key that no token can have spreads such pairs.
-        key = F.when(F.col(n).isNull(), F.col(word)).otherwise(F.concat(F.lit(END), F.col("id").cast("string").cast("binary")))
-        found = counts.select(F.col("token").alias("key"), F.col("n").alias("found_n"), F.col("held").alias("found_held"))
-        pairs = pairs.withColumn("key", key).join(found, "key", "left").withColumns({
-            n: F.coalesce(n, "found_n", F.lit(0)), held: F.coalesce(held, "found_held", F.lit(0))}).drop("key", "found_n", "found_held")
-    return pairs
+def deal_others(batches: Iterator[pa.RecordBatch], size: int, parts: int, by_word: bool) -> Iterator[pa.RecordBatch]:
+    """Deal pairs whose word has no code by the word, or those where only the context has none by the context."""
+    for texts, owner, _, now in neighbours(batches):
+        now[now == size] = np.frombuffer(b"".join(texts.column("rare").to_pylist()), np.int64)
+        before = np.concatenate((now[-1:], now[:-1]))
+        at = np.flatnonzero(now < 0 if by_word else (now >= 0) & (before < 0))
+        ids, use = texts.column("id").to_numpy()[owner[at]], texts.column("use").to_numpy()[owner[at]]
+        pairs = np.stack((ids, use, before[at], now[at], np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)))
+        rows = list(by_part((now if by_word else before)[at] % parts))
+        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.int64()), pa.array([pack(pairs[:, x]) for _, x in rows], pa.binary())],
+                                         names=["part", "pairs"])
+
+
+def tally(keys: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each entry's key occurs in all training texts and in held-back ones."""
+    _, at = np.unique(keys, return_inverse=True)
+    return tuple(np.bincount(at, x)[at].astype(np.int64) for x in (use != UNSEEN, use == HELD))
 
 
-def other_cells(batches: Iterator[pa.RecordBatch], total: int, size: int) -> Iterator[pa.RecordBatch]:
+def count_others(rows: pa.Table, parts: int, by_word: bool, known, total: int, size: int) -> pa.Table:
+    """Count the words that a part was dealt by, and their pairs.
+
+    Returns complete pairs (text, context's and word's frequency, pair's
+    frequency; a frequent word's is below 0) with their cells. Pairs whose context has no code
+    either are returned with their word's frequency and the part that counts the context.
+    """
+    n, held = known.value
+    pairs = np.concatenate([unpack(x, len(_PAIR)) for x in rows["pairs"].to_pylist()], axis=1)
+    _, use, before, now, now_n, now_held = pairs  # views: filled in place
+    if by_word:
+        now_n[:], now_held[:] = tally(now, use)
+    else:
+        coded = now >= 0
+        now_n[coded], now_held[coded] = n[now[coded]], held[now[coded]]
+    far = (before < 0) & by_word
+    out = [(part, pack(pairs[:, far][:, x]), None, None) for part, x in by_part(before[far] % parts)]
+    ids, use, before, now, now_n, now_held = pairs[:, ~far]
+    if len(ids):
+        before_n, before_held = (n[before], held[before]) if by_word else tally(before, use)
+        (firsts, a), (seconds, b) = (np.unique(x, return_inverse=True) for x in (before, now))
+        times, times_held = tally(a * len(seconds) + b, use)
+        cells = to_cells(before_n - before_held, now_n - now_held, times - times_held, use == HELD, total, size)
+        done = np.stack((ids, before_n, np.where(now < 0, now_n, ~now_n), times))
+        for k in range(0, len(ids), 1 << 16):
+            out.append((None, pack(done[:, k : k + (1 << 16)]), *((cells[c].to_numpy().tobytes() if k == 0 else b"") for c in ("cell", "n"))))
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, types)], names=["part", "pairs", "cells", "n"])
+
+
+def other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        before_n, before_held, now_n, now_held, kept, held = (batch.column(c).to_numpy() for c in (*_OTHERS[2:6], "kept", "held"))
-        yield from to_cells(before_n - before_held, now_n - now_held, kept, held, total, size).to_batches()
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64)) for c in ("cells", "n")], names=["cell", "n"])
 
 
-def score_others(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """Add each pair's part of its text's score."""
+def score_others(batches: Iterator[pa.RecordBatch], parts: int, model) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over pairs with a rarer word: scores, known rarer words, and logarithms of their frequencies."""
     for batch in batches:
-        before, now, seen, times = (batch.column(c).to_numpy() for c in ("before_n", "now_n", "seen", "times"))
-        logs = log_probability(before, now, seen, *model.value[1:])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(times * logs)], names=[*batch.schema.names, "score"])
+        for packed in batch.column("pairs"):
+            ids, before_n, now_n, times = unpack(packed.as_py(), 4)
+            rare, now_n = now_n >= 0, np.where(now_n < 0, ~now_n, now_n)
+            logs = log_probability(before_n, now_n, times, *model.value[1:])
+            yield from text_sums(ids, np.stack((logs, rare & (now_n > 0), rare * np.log10(now_n + 1.0))), parts).to_batches()
 
 
 def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int = (1 << 18) - 1, common: int = 1024,
@@ -269,24 +328,29 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
     coded_words, size = len(vocabulary), total.v + 1  # all unseen words count as one
     common = min(common, coded_words)
 
-    known = spark.sparkContext.broadcast((vocabulary, n, held))
+    known, frequencies = spark.sparkContext.broadcast((vocabulary, np.log10(n + 1.0))), spark.sparkContext.broadcast((n, held))
     kind = marked.schema["doc_id"].dataType.simpleString()
     # Written once, so that the rows' ids stay the same whatever runs again.
     coded = stored(marked.withColumn("id", F.monotonically_increasing_id()).mapInArrow(
-        lambda b: encode(b, known), f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, codes binary, "
-                                    f"rest array<struct<{','.join(c + (':binary' if c in ('before', 'now') else ':long') for c in _OTHERS)}>>"), "model_codes")
+        lambda b: encode(b, known), f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, codes binary, rare binary"), "model_codes")
     sequences = coded.select("id", "use", "codes")
     pairs = sequences.mapInArrow(lambda b: count_common(b, common), "pair long, kept long, held long").groupBy("pair").agg(
         F.sum("kept").alias("kept"), F.sum("held").alias("held")).toArrow()  # at most common * common rows
     # A part's keys have 32 bits, so there are 16 parts at least.
     parts = max(16, -(-(coded.agg(F.sum("n_tokens")).first()[0] or 0) // part_tokens))
 
-    rest = coded.select("id", "use", F.explode("rest").alias("r")).select("id", "use", "r.*").withColumn("coded", F.col("now_n").isNotNull())
-    rest = stored(with_counts(rest, counts), "model_others")
-    times = lambda k: F.sum(F.when(F.col("use") == k, F.col("times")).otherwise(0))
-    learned = rest.where(F.col("use") != UNSEEN).groupBy("before", "now").agg(times(KEPT).alias("kept"), times(HELD).alias("held"), *(F.max(c).alias(c) for c in _OTHERS[2:6]))
-
     kept_total = total.n - total.held
+    others = coded.where(F.octet_length("rare") > 0).select("id", "use", "codes", "rare")
+
+    def counted(pairs: DataFrame, by_word: bool) -> DataFrame:
+        return stored(pairs.groupBy("part").applyInArrow(lambda rows: count_others(rows, parts, by_word, frequencies, kept_total, size),
+                                                         "part long, pairs binary, cells binary, n binary"), "model_others")
+
+    by_word, by_context = (others.mapInArrow(lambda b, w=w: deal_others(b, coded_words, parts, w), "part long, pairs binary") for w in (True, False))
+    words = counted(by_word, True)
+    contexts = counted(by_context.unionByName(words.where("part IS NOT NULL").select("part", "pairs")), False)
+    rest = words.where("part IS NULL").unionByName(contexts)
+
     kept_counts = spark.sparkContext.broadcast(n - held)
 
     def part_cells(rows: pa.Table) -> pa.Table:
@@ -296,7 +360,7 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
         return to_cells(kept_counts.value[before], kept_counts.value[now], kept, held, kept_total, size)
 
     cells = sequences.mapInArrow(lambda b: deal(b, coded_words, common, parts, False), _DEALT).groupBy("part").applyInArrow(part_cells, "cell long, n long")
-    cells = cells.unionByName(learned.where("held > 0").mapInArrow(lambda b: other_cells(b, kept_total, size), "cell long, n long"))
+    cells = cells.unionByName(rest.select("cells", "n").mapInArrow(other_cells, "cell long, n long"))
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most 64 * 256 * 256 rows
     before, now = np.divmod(pairs["pair"].to_numpy(), common)
     cells = pa.concat_tables([cells.select(["cell", "n"]), to_cells((n - held)[before], (n - held)[now], pairs["kept"].to_numpy(), pairs["held"].to_numpy(), kept_total, size)])
@@ -308,19 +372,16 @@ def score_texts(docs: DataFrame, train: Column, held_back: Column, frequent: int
     logs = spark.sparkContext.broadcast(log_probability(n[before], n[now], seen, total.n, weights, size))
     model = spark.sparkContext.broadcast((n, total.n, weights, size))
     packed = sequences.mapInArrow(lambda b: deal(b, coded_words, common, parts, True), _DEALT).groupBy("part").applyInArrow(
-        lambda rows: score_part(rows, parts, model), "slot long, ids binary, sums binary").groupBy("slot").applyInArrow(add_parts, "id long, others double")
-
-    found = rest.join(learned.select("before", "now", (F.col("kept") + F.col("held")).alias("seen")), ["before", "now"], "left").select(
-        "id", "coded", "before_n", "now_n", F.coalesce("seen", F.lit(0)).alias("seen"), "times")
-    found = found.mapInArrow(lambda b: score_others(b, model), "id long, coded boolean, before_n long, now_n long, seen long, times long, score double")
-    found = found.groupBy("id").agg(
-        F.sum("score").alias("rest"), F.sum(F.when(~F.col("coded") & (F.col("now_n") > 0), F.col("times"))).alias("known"),
-        F.sum(F.when(~F.col("coded"), F.col("times") * F.log10(F.col("now_n") + 1))).alias("more"))
-    sums = coded.drop("rest").mapInArrow(lambda b: score_common(b, common, logs),
+        lambda rows: score_part(rows, parts, model), "slot long, ids binary, sums binary").groupBy("slot").applyInArrow(
+        lambda rows: add_parts(rows, ("others",)), "id long, others double")
+
+    found = rest.select("pairs").mapInArrow(lambda b: score_others(b, parts, model), "slot long, ids binary, sums binary").groupBy("slot").applyInArrow(
+        lambda rows: add_parts(rows, ("rest", "known", "more")), "id long, rest double, known double, more double")
+    sums = coded.drop("rare").mapInArrow(lambda b: score_common(b, common, logs),
                                          f"id long, doc_id {kind}, use int, n_tokens long, n_frequent long, logs double, model double")
     given = lambda c: F.coalesce(c, F.lit(0))
     return sums.join(packed, "id", "left").join(found, "id", "left").select(
-        "doc_id", (F.col("use") != UNSEEN).alias("trained"), "n_tokens", (F.col("n_frequent") + given("known")).alias("n_known"),
+        "doc_id", (F.col("use") != UNSEEN).alias("trained"), "n_tokens", (F.col("n_frequent") + given("known").cast("long")).alias("n_known"),
         F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("logs") + given("more") - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
         (F.col("model") + given("others") + given("rest")).alias("score"))
