@@ -97,12 +97,17 @@ class Tables:
         return self._cache["_rentals"]
 
     @property
-    def renter_lines(self) -> DataFrame:
-        """Distinct customer rows sent in by the stores (table renter_batch)."""
+    def all_renter_lines(self) -> DataFrame:
+        """Customer rows sent in by the stores (table renter_batch), as stored."""
         name = RENTER_BATCH.name
         if name not in self._cache:
             self._cache[name] = self.spark.read.schema(RENTER_BATCH.schema).parquet(self.path(name))
-        return self._cache[name].dropDuplicates(["line_id"])
+        return self._cache[name]
+
+    @property
+    def renter_lines(self) -> DataFrame:
+        """Distinct customer rows sent in by the stores."""
+        return self.all_renter_lines.dropDuplicates(["line_id"])
 
     @property
     def payments(self) -> DataFrame:
