@@ -1,10 +1,9 @@
 """Counting a tokenizer's tokens per document without tokenizing documents.
 
 Tokenizers first cut texts into pre-tokens, such as words, digits and
-punctuation, and then each of these into pieces. Pieces are counted once for
-each distinct pre-token of the whole corpus; documents then only add up the
-counts of their pre-tokens. As most runs between blanks occur again and again,
-each task cuts a run into pre-tokens once.
+punctuation, and then each of these into pieces. Each distinct run between
+blanks is cut once for the whole corpus, and a task counts a pre-token's pieces
+once for all runs that hold it. Documents then only add up the counts of their runs.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,23 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def distinct_runs(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Runs with their frequency, summed up while at most ``most`` fit in memory."""
+    seen: Counter[bytes] = Counter()
+
+    def flush() -> pa.RecordBatch:
+        out = pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["run", "n"])
+        seen.clear()
+        return out
+
+    for batch in batches:
+        for text in batch.column("text").cast(pa.binary()):
+            seen.update(runs(text.as_py()))
+            if len(seen) >= most:
+                yield flush()
+    yield flush()
+
+
 def pre_tokens(tokenizer) -> Callable[[bytes], list[str]]:
     """A function that cuts a run into pre-tokens. A run with an added token's string stays whole, marked by a blank before it."""
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
@@ -57,56 +74,36 @@ def pre_tokens(tokenizer) -> Callable[[bytes], list[str]]:
     return cut
 
 
-def distinct_pre_tokens(batches: Iterator[pa.RecordBatch], path: str, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Pre-tokens with their frequency, summed up while about ``most`` runs fit in memory."""
-    seen, cut = Counter(), pre_tokens(load_tokenizer(path))
-
-    def flush() -> pa.RecordBatch:
-        found = Counter()
-        for run, n in seen.items():
-            for x in cut(run):
-                found[x] += n
-        seen.clear()
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["pre_token", "n"])
-
-    for batch in batches:
-        for text in batch.column("text").cast(pa.binary()):
-            seen.update(runs(text.as_py()))
-            if len(seen) >= most:
-                yield flush()
-    yield flush()
-
-
 def count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Each run's pieces, as the sum over its pre-tokens."""
     tokenizer = load_tokenizer(path)
-    model = tokenizer.model
+    cut, model = pre_tokens(tokenizer), tokenizer.model
+
+    @lru_cache(1 << 18)
+    def pieces(x: str) -> int:
+        return len(tokenizer.encode(x[1:], add_special_tokens=False).ids if x[:1] == " " else model.tokenize(x))
+
     for batch in batches:
-        pieces = [len(tokenizer.encode(x[1:], add_special_tokens=False).ids if x[:1] == " " else model.tokenize(x)) for x in batch.column("pre_token").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], names=["pre_token", "n", "pieces"])
+        counts = [sum(map(pieces, cut(run))) for run in batch.column("run").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=["run", "n", "pieces"])
 
 
-def add_known(batches: Iterator[pa.RecordBatch], path: str, known, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Per document the pieces of frequent pre-tokens, and the other pre-tokens with their frequency."""
-    pieces, cut = known.value, pre_tokens(load_tokenizer(path))
-    kinds = pa.list_(pa.struct([("pre_token", pa.string()), ("times", pa.int64())]))
-    sums_of_runs: dict[bytes, int] = {}  # those without other pre-tokens
+def add_known(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    """Per document the tokens of frequent runs, and the other runs with their frequency."""
+    pieces = known.value
+    kinds = pa.list_(pa.struct([("run", pa.binary()), ("times", pa.int64())]))
     for batch in batches:
         sums, rest = [], []
         for text in batch.column("text").cast(pa.binary()):
-            total, others = 0, Counter()
+            total, others = 0, []
             for run in runs(text.as_py()):
-                n = sums_of_runs.get(run)
+                n = pieces.get(run)
                 if n is None:
-                    found = cut(run)
-                    left = [x for x in found if x not in pieces]
-                    n = sum(pieces.get(x, 0) for x in found)
-                    if left:
-                        others.update(left)
-                    elif len(sums_of_runs) < most:
-                        sums_of_runs[run] = n
-                total += n
+                    others.append(run)
+                else:
+                    total += n
             sums.append(total)
-            rest.append([{"pre_token": x, "times": t} for x, t in others.items()])
+            rest.append([{"run": r, "times": t} for r, t in Counter(others).items()])
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(sums, pa.int64()), pa.array(rest, kinds)], names=["row", "known", "rest"])
 
@@ -119,24 +116,23 @@ def token_counts(docs: DataFrame, tokenizer: str, frequent: int = 1 << 18) -> Da
     such. Returns doc_id, n_bytes (UTF-8) and n_tokens. A NULL or empty text
     has 0 of both. Repeated rows stay, and other columns are ignored.
 
-    The ``frequent`` most frequent pre-tokens go to every task, a bounded table that
-    covers most text; the rest of each document's pre-tokens join the table of all.
+    The ``frequent`` most frequent runs go to every task, a bounded table that
+    covers most text; the rest of each document's runs join the table of all runs.
     """
     spark = docs.sparkSession
     load_tokenizer(tokenizer)
-    counted = docs.select("text").mapInArrow(
-        lambda b: distinct_pre_tokens(b, tokenizer), "pre_token string, n long").groupBy("pre_token").agg(F.sum("n").alias("n"))
-    pieces = stored(counted.mapInArrow(lambda b: count_pieces(b, tokenizer), "pre_token string, n long, pieces long"), "token_pieces")
-    top = pieces.orderBy(F.desc("n"), "pre_token").limit(frequent).select("pre_token", "pieces").toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist())))
+    counted = docs.select("text").mapInArrow(distinct_runs, "run binary, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    pieces = stored(counted.mapInArrow(lambda b: count_pieces(b, tokenizer), "run binary, n long, pieces long"), "token_pieces")
+    top = pieces.orderBy(F.desc("n"), "run").limit(frequent).select("run", "pieces").toArrow()
+    known = spark.sparkContext.broadcast(dict(zip(top["run"].to_pylist(), top["pieces"].to_pylist())))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     rows = docs.select(F.struct("doc_id", size.alias("n_bytes"), F.monotonically_increasing_id().alias("id")).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
     # Written once, so that the rows' numbers stay the same whatever runs again.
-    sums = stored(rows.mapInArrow(lambda b: add_known(b, tokenizer, known), f"row {kind}, known long, rest array<struct<pre_token:string,times:long>>"), "token_sums")
-    rare = sums.select("row.id", F.explode("rest").alias("r")).select("id", "r.pre_token", "r.times")
-    rare = rare.join(pieces.select("pre_token", "pieces"), "pre_token").groupBy("id").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    sums = stored(rows.mapInArrow(lambda b: add_known(b, known), f"row {kind}, known long, rest array<struct<run:binary,times:long>>"), "token_sums")
+    rare = sums.select("row.id", F.explode("rest").alias("r")).select("id", "r.run", "r.times")
+    rare = rare.join(pieces.select("run", "pieces"), "run").groupBy("id").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
     return sums.select("row.*", "known").join(rare, "id", "left").select(
         "doc_id", "n_bytes", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
 

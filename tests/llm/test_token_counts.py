@@ -2,10 +2,9 @@
 
 import os
 
-import pyarrow as pa
 import pytest
 
-from reelmetrics.llm.token_counts import distinct_pre_tokens, load_tokenizer, token_counts
+from reelmetrics.llm.token_counts import load_tokenizer, pre_tokens, token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -23,10 +22,9 @@ def test_counts_equal_whole_text_encoding(spark, corpus, folder_mid):
     assert token_counts(corpus([]), path).count() == 0
 
 
-def test_each_pre_token_is_counted_once():
-    batch = pa.RecordBatch.from_pydict({"text": ["Word, word", "word.", None, "x<|endoftext|>"]})
-    (out,) = distinct_pre_tokens(iter([batch]), os.path.join(FOLDER, "word_bpe_49k.json"))
-    assert dict(zip(*out.to_pydict().values())) == {"word": 3, ",": 1, ".": 1, " x<|endoftext|>": 1}
+def test_runs_are_cut_as_the_tokenizer_cuts_them():
+    cut = pre_tokens(load_tokenizer(os.path.join(FOLDER, "word_bpe_49k.json")))
+    assert [cut(x) for x in (b"Word,", b"don't", b"x<|endoftext|>")] == [["word", ","], ["don", "'t"], [" x<|endoftext|>"]]
 
 
 def test_tokenizers_that_keep_blanks_are_refused():
