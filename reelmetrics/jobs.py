@@ -7,7 +7,7 @@ to completion over the data available.
 
 from __future__ import annotations
 
-from reelmetrics.operators import (approx, catalog, customers, dashboard, forecast, insights, integrity, maintenance, people,
+from reelmetrics.operators import (approx, catalog, customers, dashboard, estimates, forecast, insights, integrity, maintenance, people,
                                   recommend, rental_facts, rentals, revenue, rfm, routines, search, stock_times, stores, views)
 from reelmetrics.streaming import jobs as streams
 
@@ -93,6 +93,8 @@ ANALYSES = {
     "return_time_curves": stock_times.return_time_curves,
     "forecast_store_rentals": forecast.forecast_store_rentals,
     "recommend_films": recommend.recommend_films,
+    "predict_churn": estimates.predict_churn,
+    "estimate_unstocked_demand": estimates.estimate_unstocked_demand,
     "customer_households": people.customer_households,
 }
 
