@@ -9,6 +9,8 @@ import pytest
 
 from reelmetrics.jobs import ANALYSES
 from reelmetrics.operators import revenue, routines
+from reelmetrics.plans import paths
+from reelmetrics.sources import tables
 from reelmetrics.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -56,3 +58,11 @@ def test_fixed_tables_are_broadcast_only_after_a_size_check(spark, folder_small,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_larger_tables_are_joined_in_more_tasks_and_shuffled_once(spark, folder_small, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 4096)
+    t = Tables(spark, folder_small)
+    parts = -(-(t.stored_bytes("rental") + t.stored_bytes("payment")) // 4096)
+    plan = _explain(paths.sales(t))
+    assert parts > 8 and plan.count(f", {parts}), REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
