@@ -60,8 +60,9 @@ class DeltaTable:
         rows = self.spark.read.schema(self.stored).parquet(*pieces)
         if len(pieces) == 1:  # a single piece has one row per key
             return rows
-        last = rows.groupBy(self.key).agg(F.max_by(F.struct(*self.stored.names), "_batch").alias("row"))
-        return last.select("row.*")
+        # One aggregate per column, so that readers of a few columns move only these.
+        rest = [F.max_by(c, "_batch").alias(c) for c in self.stored.names if c != self.key]
+        return rows.groupBy(self.key).agg(*rest).select(*self.stored.names)
 
     def read(self) -> DataFrame:
         """Every key once, as in the latest batch that has it."""

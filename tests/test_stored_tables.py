@@ -89,3 +89,14 @@ def test_only_changed_months_are_written(spark, scratch):
         assert {r.part: r.version for r in parts_index(spark, scratch).collect()} == {"2025-01": 1, "2025-02": 2}
     fewer = tables(spark, rental=rentals[:1], **rows)
     assert rental_facts(fewer, output=scratch).count() == 1
+
+
+def test_counting_stored_rows_reads_only_the_columns_it_needs(spark, scratch, capsys):
+    table = DeltaTable(spark, scratch, MODELS["rental"].schema, "rental_id")
+    for batch in (1, 2):
+        table.add(frame(spark, "rental", [rental(1, 1, 1, T0), rental(batch + 1, 1, 1, T0)]), batch)
+    counted = table.read().selectExpr("count(*) AS n", "count_if(return_date IS NULL) AS open")
+    assert counted.first().n == 3
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "return_date" in plan and "staff_id" not in plan and "last_update" not in plan
