@@ -8,7 +8,7 @@ import io
 import pytest
 
 from reelmetrics.jobs import ANALYSES
-from reelmetrics.operators import revenue, routines
+from reelmetrics.operators import revenue, rfm, routines
 from reelmetrics.plans import paths
 from reelmetrics.sources import tables
 from reelmetrics.sources.tables import Tables
@@ -66,3 +66,10 @@ def test_larger_tables_are_joined_in_more_tasks_and_shuffled_once(spark, folder_
     parts = -(-(t.stored_bytes("rental") + t.stored_bytes("payment")) // 4096)
     plan = _explain(paths.sales(t))
     assert parts > 8 and plan.count(f", {parts}), REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_customers_months_are_grouped_in_as_many_tasks_as_rentals(spark, folder_small, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 4096)
+    t = Tables(spark, folder_small)
+    parts = -(-(t.stored_bytes("rental") + t.stored_bytes("payment")) // 4096)
+    assert _explain(rfm.rfm_base(t)).count(f", {parts}), REPARTITION_BY_NUM") == 3
