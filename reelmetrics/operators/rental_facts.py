@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.exprs import days_kept, money, month_key
-from reelmetrics.plans.paths import film_genres, payments_by_rental
+from reelmetrics.plans.paths import film_genres
 from reelmetrics.sources import monthly, snapshots
 from reelmetrics.sources.tables import Tables, as_tables
 
@@ -22,7 +22,7 @@ def joined_rentals(t: Tables) -> DataFrame:
     copies = t.table("inventory").select("inventory_id", "film_id", "store_id").join(films, "film_id", "left").join(genres, "film_id", "left")
     people = t.table("renter").select("customer_id", F.col("store_id").alias("home_store_id"), "country")
     staff = t.dim("staff").select("staff_id", F.col("store_id").alias("staff_store_id"))
-    rows = t.rentals.join(payments_by_rental(t), "rental_id", "left")
+    rows = t.rentals_paid
     rows = rows.join(copies, "inventory_id", "left").join(people, "customer_id", "left").join(staff, "staff_id", "left")
     over = days_kept() - F.col("rental_duration")
     return rows.select(

@@ -73,3 +73,18 @@ def test_customers_months_are_grouped_in_as_many_tasks_as_rentals(spark, folder_
     t = Tables(spark, folder_small)
     parts = -(-(t.stored_bytes("rental") + t.stored_bytes("payment")) // 4096)
     assert _explain(rfm.rfm_base(t)).count(f", {parts}), REPARTITION_BY_NUM") == 3
+
+
+def test_kept_rentals_are_not_joined_or_shuffled_again(spark, folder_small):
+    t = Tables(spark, folder_small)
+    before = [df.count() for df in (paths.sales(t), t.rentals_where("return_date IS NULL"), t.payments_where("rental_id IS NULL"))]
+    t.persist_facts()
+    try:
+        kept = [paths.sales(t), t.rentals_where("return_date IS NULL"), t.payments_where("rental_id IS NULL")]
+        for df in kept:
+            above = _explain(df).split("InMemoryRelation")[0]
+            assert "InMemoryTableScan" in above and "Exchange" not in above and "Join" not in above
+        assert [df.count() for df in kept] == before
+    finally:
+        t.unpersist_facts()
+    assert paths.sales(t).count() == before[0]
