@@ -64,3 +64,12 @@ def test_repeated_rows_and_cut_characters(corpus):
     assert out.columns == docs.columns
     assert sorted(r.text for r in out.collect()) == ["", "", "end", "short"]
     assert without_repeats(corpus([])).count() == 0
+
+
+def test_passages_of_many_short_words_go(corpus):
+    """51 words repeat in fewer than 400 bytes; 40 such words are no passage."""
+    words = lambda first, n: " ".join(f"w{i}" for i in range(first, first + n))
+    long, short = words(100, 51), words(200, 40)
+    docs = corpus([(1, f"{words(1000, 30)} {long} {words(2000, 30)}"), (2, long), (3, f"{words(3000, 60)} {short}"), (4, f"{short} {words(4000, 60)}")])
+    out = {r.doc_id: r.text for r in without_repeats(docs).collect()}
+    assert len(long) < 400 and out == {1: f"{words(1000, 30)}  {words(2000, 30)}", 2: "", 3: f"{words(3000, 60)} {short}", 4: f"{short} {words(4000, 60)}"}
